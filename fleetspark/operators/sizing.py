@@ -1,0 +1,20 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only when it is proven small: its row count is measured
+(one cheap aggregate job) and compared with a bound.  Above the bound the plan
+keeps an ordinary shuffle join, and adaptive execution may still switch to a
+broadcast at run time from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
