@@ -57,12 +57,14 @@ def with_g_forces(df: DataFrame, prefix: str, rules: CurationRules) -> DataFrame
     })
 
 
-def kinematics(trace: DataFrame, rules: CurationRules = CURRENT, speed_col: str = "speed_mph") -> DataFrame:
+def kinematics(trace: DataFrame, rules: CurationRules = CURRENT, speed_col: str = "speed_mph",
+               order: str = "ts") -> DataFrame:
     """Add ``acceleration`` (mph/s, or mph/h in the second rules), ``g_force`` (m/s^2), ``g_force_g`` (g).
 
-    The first row of each trace gets 0 for all three.
+    The first row of each trace gets 0 for all three.  ``order`` is the trace
+    order (the oldest rules keep file order, ``line_no``).
     """
-    w = trace_window()
+    w = trace_window(order)
     df = trace.withColumns(_accel_columns(F.col(speed_col), "", rules, w))
     return with_g_forces(df, "", rules)
 

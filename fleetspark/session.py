@@ -35,12 +35,15 @@ def build_session(master: str | None = None, app_name: str = "fleetspark",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (else the SQL warehouse folder).
 
     Jobs put checkpoints and their default outputs there, never in a
     machine-local temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        # the warehouse folder is the other location a cluster names as shared
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if path.startswith("file:"):
