@@ -36,7 +36,7 @@ def csv_fields(line: Column) -> Column:
     """The fields of one CSV line as an array of strings (standard double-quote quoting)."""
     parsed = F.from_csv(line, _WIDE_SCHEMA, CSV_OPTIONS)
     arr = F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
-    n = F.size(F.split(line, ",", -1))  # upper bound on the field count
+    n = F.size(F.regexp_extract_all(line, F.lit(r'(?:^|,)(?:"(?:[^"]|"")*"|[^,]*)'), 0))
     return F.slice(arr, 1, F.least(n, F.lit(MAX_FIELDS)))
 
 
