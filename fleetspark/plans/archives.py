@@ -111,3 +111,38 @@ def run_archive_curation(spark: SparkSession, folder: str, out: str) -> DataFram
     curated_write(run.curated, os.path.join(out, "curated"))
     run.rejects.write.mode("append").parquet(os.path.join(out, "ledger"))
     return run.curated
+
+
+# Reference statements (DuckDB, input tables registered as views) of what catalog queries return.
+ARCHIVE_CATALOG_SQL = """
+WITH d AS (
+  SELECT path, file_name, modified_at, content, regexp_extract(file_name, '[0-9]+', 0) AS digits FROM log_archives
+), p AS (
+  SELECT *, CASE WHEN length(digits) >= 7
+                 THEN TRY_STRPTIME('20' || right(digits, 6), '%Y%m%d')::DATE END AS log_date FROM d
+)
+SELECT path, file_name,
+       CASE WHEN log_date IS NOT NULL THEN TRY_CAST(left(digits, length(digits) - 6) AS BIGINT) END AS bus_id,
+       log_date, modified_at, CAST(ceil(octet_length(content) / 1024.0) AS BIGINT) AS size_kib
+FROM p
+"""
+
+CATALOG_DATE_RANGE_SQL = f"""
+SELECT * FROM ({ARCHIVE_CATALOG_SQL}) c WHERE log_date BETWEEN DATE '2024-04-24' AND DATE '2024-04-30'
+"""
+
+SPLIT_EXTRA_DAYS_SQL = f"""
+SELECT path, file_name, log_date, coalesce(log_date = DATE '2024-04-24', false) AS is_day
+FROM ({ARCHIVE_CATALOG_SQL}) c
+"""
+
+FLEET_SCAN_SQL = """
+SELECT CAST(trim(bus_number, ' ') AS BIGINT) AS bus_id, count(DISTINCT list_file) AS depot_count
+FROM fleet_lists
+WHERE regexp_matches(trim(bus_number, ' '), '^[0-9]+$')
+GROUP BY 1
+"""
+
+FLEET_SEMI_JOIN_SQL = f"""
+SELECT * FROM ({ARCHIVE_CATALOG_SQL}) c WHERE bus_id IN (SELECT bus_id FROM ({FLEET_SCAN_SQL}) f)
+"""

@@ -59,3 +59,10 @@ def distinct_errors(spark: SparkSession, folder: str) -> DataFrame:
     return audit.distinct_errors(read_table(spark, folder, "run_messages"))
 
 
+
+
+# Reference statement (DuckDB, input tables registered as views) of the sorted distinct error lines.
+DISTINCT_ERRORS_SQL = """
+SELECT line, CAST(row_number() OVER (ORDER BY line COLLATE "C") AS INTEGER) AS rank
+FROM (SELECT DISTINCT line FROM run_messages WHERE starts_with(log_name, 'failed_files_')) d
+"""

@@ -84,3 +84,21 @@ def depot_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def division_flags(spark: SparkSession, folder: str) -> DataFrame:
     """One flag per division for each shift."""
     return enrich.division_flags(depot_lookup(spark, folder)).select("shift_id", *enrich.DIVISION_COLUMNS)
+
+
+# Reference statements (DuckDB, input tables registered as views) of what two roster queries return.
+ROSTER_SCAN_SQL = """
+SELECT roster_row_id, CAST(regexp_extract(roster_file, '^roster_([0-9]{4}-[0-9]{2}-[0-9]{2})[.]csv$', 1) AS DATE)
+       AS service_date, row_no, bus, operator, route, uts_depot, scheduled_po, scheduled_pi, actual_po, actual_pi,
+       unscheduled_po
+FROM rosters
+WHERE regexp_matches(roster_file, '^roster_[0-9]{4}-[0-9]{2}-[0-9]{2}[.]csv$')
+  AND TRY_CAST(regexp_extract(roster_file, '^roster_([0-9]{4}-[0-9]{2}-[0-9]{2})[.]csv$', 1) AS DATE) IS NOT NULL
+"""
+
+ROSTER_CLEAN_SQL = f"""
+SELECT * FROM ({ROSTER_SCAN_SQL}) s
+WHERE (unscheduled_po IS NULL OR unscheduled_po <> 'X')
+  AND operator IS NOT NULL AND NOT contains(operator, '*')
+  AND route IS NOT NULL AND route <> ''
+"""
