@@ -60,6 +60,11 @@ def finish_curated(measured: DataFrame, depots: DataFrame) -> DataFrame:
     return out.na.fill(0.0, subset=doubles)
 
 
+def _has_checkpoint_dir(df: DataFrame) -> bool:
+    spark = df.sparkSession
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 @dataclass
 class CurationRun:
     """All stages of the current curation over one set of inputs."""
@@ -69,6 +74,7 @@ class CurationRun:
     depots: DataFrame | None = None
     rules: CurationRules = CURRENT
     cluster: bool = True
+    checkpoint: bool = True  # materialise the cleaned traces in spark.checkpoint.dir when it is set
 
     # -- logs ---------------------------------------------------------------
     @cached_property
@@ -149,7 +155,17 @@ class CurationRun:
 
     @cached_property
     def short_zeros_removed(self) -> DataFrame:
-        return cleaning.drop_short_zeros(self.false_zeros_removed, self.rules.short_zero_max_len)
+        """Traces after the first cleaners.
+
+        With ``checkpoint`` this stage is written to the shared checkpoint
+        folder (keeping its partitioning by file), which cuts the lineage
+        before the cleaning passes: a lost executor then recomputes from
+        here, not from the raw files, and the later plans stay small.
+        """
+        df = cleaning.drop_short_zeros(self.false_zeros_removed, self.rules.short_zero_max_len)
+        if self.checkpoint and _has_checkpoint_dir(df):
+            df = df.checkpoint(eager=True)
+        return df
 
     @cached_property
     def measured(self) -> DataFrame:

@@ -22,15 +22,24 @@ LOG_FILE_SCHEMA = T.StructType([
 ])
 
 
-def cluster_by_file(files: DataFrame, path_col: str = "path") -> DataFrame:
+def cluster_by_file(files: DataFrame, path_col: str = "path", partitions: int | None = None) -> DataFrame:
     """Hash-partition whole files by path, once, before they are exploded into lines.
 
     Every per-file sequence step (snapping, deduplication, shift traces) is a
     window partitioned by the file, so clustering the raw file rows here is the
     only shuffle of log data in the curation plan: it moves each file's bytes
     once instead of moving its parsed lines.
+
+    The partition count is explicit (default ``spark.sql.shuffle.partitions``,
+    at least the cluster's parallelism): files are small relative to the work
+    done per line, so merging them into a few large partitions would
+    serialise the window work.
     """
-    return files.repartition(F.col(path_col))
+    if partitions is None:
+        spark = files.sparkSession
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                         spark.sparkContext.defaultParallelism)
+    return files.repartition(partitions, F.col(path_col))
 
 
 def strip_terminator(line: Column) -> Column:
