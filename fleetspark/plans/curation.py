@@ -142,8 +142,12 @@ class CurationRun:
 
     @cached_property
     def traces(self) -> DataFrame:
+        """Shift traces in mph; checkpointed like ``short_zeros_removed`` (the cut after the shift join)."""
         df = motion.speed_to_mph(self.complete, self.rules.mph_factor, self.rules.mph_digits)
-        return df.select(*TRACE_COLUMNS)
+        df = df.select(*TRACE_COLUMNS)
+        if self.checkpoint and _has_checkpoint_dir(df):
+            df = df.checkpoint(eager=True)
+        return df
 
     @cached_property
     def forward(self) -> DataFrame:
