@@ -148,8 +148,58 @@ MEASURE_COLUMNS = (
 def measure(trace: DataFrame, rules: CurationRules = CURRENT) -> DataFrame:
     """Kinematics, geodesic speeds, GPS kinematics, harsh flags and onsets on the current rows.
 
-    Earlier measurement columns are replaced.
+    Earlier measurement columns are replaced.  The same rules as the single
+    steps above, fused into five projections so that the plan stays shallow.
     """
+    w = trace_window()
+    base = trace.drop(*[c for c in MEASURE_COLUMNS if c in trace.columns])
+    cols = base.columns
+    # 1: neighbours
+    df = base.select("*", F.lag("ts").over(w).alias("__pts"), F.lag("speed_mph").over(w).alias("__pspd"),
+                     F.lag("lat").over(w).alias("__plat"), F.lag("long").over(w).alias("__plon"),
+                     (F.row_number().over(w) - 1).alias("__pos"))
+    first = F.col("__pts").isNull()
+    dt = seconds_between(F.col("__pts"), F.col("ts"))
+    per = dt * F.lit(1.0 / 3600.0) if rules.accel_per == "hour" else dt
+    acc = F.when(first, F.lit(0.0)).otherwise(
+        round_even(F.try_divide(F.col("speed_mph") - F.col("__pspd"), per), rules.accel_digits))
+    feet = haversine_m(F.col("__plat"), F.col("__plon"), F.col("lat"), F.col("long")) / F.lit(config.FOOT_M)
+    hav = F.when(first, F.lit(0.0)).otherwise(F.try_divide(feet, dt) * F.lit(3600.0 / 5280.0))
+    metres = vincenty_m(F.col("__plat"), F.col("__plon"), F.col("lat"), F.col("long"), rules.vincenty_iterations)
+    vin = F.when(first, F.lit(0.0)).otherwise(F.try_divide(metres / F.lit(config.MILE_M), dt) * F.lit(3600.0))
+    # 2: reported-speed kinematics and the two geodesic speeds
+    df = df.select("*", acc.alias("acceleration"), hav.alias("haversine"), vin.alias("vincenty"))
+    gps = F.when(F.col("vincenty").isNull(), F.col("haversine")).otherwise(
+        (F.col("haversine") + F.col("vincenty")) / F.lit(2.0))
+    product = F.col("acceleration") * F.lit(config.MPH_TO_M_PER_S)
+    # 3: g-forces and GPS speed
+    df = df.select("*", round_even(product, rules.accel_digits).alias("g_force"),
+                   round_even(product / F.lit(config.STANDARD_GRAVITY), rules.accel_digits).alias("g_force_g"),
+                   gps.alias("gps_speed"))
+    gacc = F.when(first, F.lit(0.0)).otherwise(
+        round_even(F.try_divide(F.col("gps_speed") - F.lag("gps_speed").over(w), per), rules.accel_digits))
+    # 4: GPS acceleration
+    df = df.select("*", gacc.alias("gps_acceleration"))
+    gproduct = F.col("gps_acceleration") * F.lit(config.MPH_TO_M_PER_S)
+    df = df.select("*", round_even(gproduct, rules.accel_digits).alias("gps_g_force"),
+                   round_even(gproduct / F.lit(config.STANDARD_GRAVITY), rules.accel_digits).alias("gps_g_force_g"))
+    am, ag = F.lit(rules.accel_min_mph), F.lit(rules.accel_g)
+    bm, bg = F.lit(rules.brake_min_mph), F.lit(rules.brake_g)
+    hacc = F.coalesce((F.col("speed_mph") > am) & (F.col("gps_speed") > am) & (F.col("g_force_g") > ag)
+                      & (F.col("gps_g_force_g") > ag), F.lit(False))
+    hbrk = F.coalesce((F.col("speed_mph") > bm) & (F.col("gps_speed") > bm) & (F.col("g_force_g") < bg)
+                      & (F.col("gps_g_force_g") < bg), F.lit(False))
+    # 5: flags, then onsets
+    df = df.select("*", hacc.alias("harsh_acceleration"), hbrk.alias("harsh_braking"))
+    df = df.select(*cols, "acceleration", "g_force", "g_force_g", "haversine", "vincenty", "gps_speed",
+                   "gps_acceleration", "gps_g_force", "gps_g_force_g", "harsh_acceleration",
+                   onset("harsh_acceleration", w).alias("harsh_acceleration_unique"), "harsh_braking",
+                   onset("harsh_braking", w).alias("harsh_braking_unique"))
+    return df
+
+
+def measure_stepwise(trace: DataFrame, rules: CurationRules = CURRENT) -> DataFrame:
+    """``measure`` as a chain of the single-step operators (kept as the readable statement of it)."""
     df = trace.drop(*[c for c in MEASURE_COLUMNS if c in trace.columns])
     df = kinematics(df, rules)
     df = haversine_speed(df)

@@ -69,3 +69,12 @@ def test_measure_first_row_zero(spark):
     assert out[0].gps_speed == 0.0 and out[0].vincenty == 0.0 and out[0].gps_acceleration == 0.0
     assert out[1].gps_speed > 0
     assert F is not None
+
+
+def test_fused_measure_equals_stepwise(spark):
+    df = trace(spark, [0, 5, 12, 20, 20, 8, 0, 3], lats=[40.0, 40.0, 40.0001, 40.0003, 40.0006, 40.0008, 40.0008, 40.0009])
+    a, b = motion.measure(df), motion.measure_stepwise(df)
+    cols = a.columns
+    assert sorted(cols) == sorted(b.columns)
+    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
+    assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
