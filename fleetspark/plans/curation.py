@@ -142,7 +142,14 @@ class CurationRun:
 
     @cached_property
     def traces(self) -> DataFrame:
-        """Shift traces in mph; checkpointed like ``short_zeros_removed`` (the cut after the shift join)."""
+        """Shift traces in mph.
+
+        With ``checkpoint`` this stage is written to the shared checkpoint
+        folder (keeping its partitioning by file): it cuts the lineage after
+        the shift join, so a lost executor recomputes from here rather than
+        from the raw files, and reports that count several later stages read
+        it instead of recomputing the join.
+        """
         df = motion.speed_to_mph(self.complete, self.rules.mph_factor, self.rules.mph_digits)
         df = df.select(*TRACE_COLUMNS)
         if self.checkpoint and _has_checkpoint_dir(df):
@@ -159,17 +166,8 @@ class CurationRun:
 
     @cached_property
     def short_zeros_removed(self) -> DataFrame:
-        """Traces after the first cleaners.
-
-        With ``checkpoint`` this stage is written to the shared checkpoint
-        folder (keeping its partitioning by file), which cuts the lineage
-        before the cleaning passes: a lost executor then recomputes from
-        here, not from the raw files, and the later plans stay small.
-        """
-        df = cleaning.drop_short_zeros(self.false_zeros_removed, self.rules.short_zero_max_len)
-        if self.checkpoint and _has_checkpoint_dir(df):
-            df = df.checkpoint(eager=True)
-        return df
+        """Traces after the first cleaners (the input of the cleaning passes)."""
+        return cleaning.drop_short_zeros(self.false_zeros_removed, self.rules.short_zero_max_len)
 
     @cached_property
     def measured(self) -> DataFrame:
