@@ -1,10 +1,11 @@
 """Lines that occur again, exactly or with up to two edits, across all documents.
 
 Two lines within ``max_edits`` edits must agree in one of ``max_edits + 1``
-segments.  Every distinct line is indexed under its own segments and probes
-the segments of lines that are as long or shorter by up to ``max_edits``, at
-the few positions where an aligned segment can lie.  Lines that meet are
-compared by length, letter counts and banded edit distance.
+segments.  Every line is indexed under its own segments and probes the few
+places where an intact segment of another line of like length can have moved
+to.  Lines that meet are compared by length, letter counts and banded edit
+distance.  Only hashes are shuffled to find the meetings; the text of a line
+is sent only if it has a likely partner.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from fleetspark.tables import read_table
 MAX_EDITS = 2
 MIN_CHARS = 20
 COUNTED = "etnaoris"
+#: Lines whose lengths agree but for less than this are laid out in the same segments.
+STEP = 16
+BROADCAST_ROWS = 2_000_000
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -27,51 +31,67 @@ def document_lines(docs: DataFrame) -> DataFrame:
             .where(F.trim("line", F.lit(" \t\r")) != ""))
 
 
-def segment_keys(line: Column, max_edits: int, probe: bool) -> Column:
-    """Hashes of the segments a line is indexed under, or of the substrings it probes with.
+def line_id(line: Column) -> Column:
+    """A 96-bit checksum that stands for the line's text."""
+    return F.struct(F.xxhash64(line).alias("x"), F.hash(line).alias("y"))
 
-    Segment ``i`` of a line of ``n`` characters starts at ``i * n / parts``.
-    A probe for lines shorter by ``less`` tries each segment at the offsets
-    that leave few enough edits for the parts before and after it.
+
+def segment_keys(line: Column, max_edits: int) -> Column:
+    """``key, own`` pairs: hashes of a line's segments, and (``own`` 0) of the places they may have moved to.
+
+    Segments are laid out for the line's length rounded down to ``STEP``, the
+    first half from the start and the others from the end of the line.  If
+    segment ``i`` is the first one that is intact with no more than ``i`` edits
+    before it, it has moved by at most ``i`` from the start and by at most
+    ``max_edits - i`` from the end.  A line just above a multiple of ``STEP``
+    is also laid out for the length below, where slightly shorter lines are.
     """
-    parts, keys = max_edits + 1, []
-    for less in range(parts if probe else 1):
-        length = F.length(line) - less
+    def laid_out(size: Column) -> Column:
+        keys, parts = [], max_edits + 1
         for i in range(parts):
-            start, end = F.floor(length * i / parts), F.floor(length * (i + 1) / parts)
-            low, high = (max(-i, less - (max_edits - i)), min(i, less + max_edits - i)) if probe else (0, 0)
-            for shift in range(low, high + 1):
-                keys.append(F.xxhash64(F.lit(i), length,
-                                       F.substring(line, (start + shift + 1).cast("int"), (end - start).cast("int"))))
-    return F.array(*keys)
+            start, end = F.floor(size * i / parts), F.floor(size * (i + 1) / parts)
+            if i > max_edits - i:
+                start, end = start + F.length(line) - size, end + F.length(line) - size
+            reach = min(i, max_edits - i)
+            for shift in range(-reach, reach + 1):
+                part = F.substring(line, (start + shift + 1).cast("int"), (end - start).cast("int"))
+                keys.append(F.struct(F.xxhash64(F.lit(i), size, part).alias("key"), F.lit(int(shift == 0)).alias("own")))
+        return F.array(*keys)
+
+    size = (F.length(line) - F.length(line) % STEP).cast("int")
+    return F.when((F.length(line) % STEP < max_edits) & (size > STEP), F.concat(laid_out(size), laid_out(size - STEP))
+                  ).otherwise(laid_out(size))
+
+
+def small_or_shuffled(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if its counted rows are few enough, else as it is for a shuffled join."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def edit_links(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Links ``a, b`` (checksums) between all different lines of ``lines(line)`` within ``max_edits`` edits.
+    """Links ``a, b`` (line checksums) between all different lines of ``lines(line)`` within ``max_edits`` edits.
 
     Lines shorter than ``min_chars`` are left out: two edits would turn most
-    of them into one another.  Only segments that several lines share go on to
-    the comparison, so the text of a line without any likely partner is not
-    sent again.
+    of them into one another.
     """
-    distinct = lines.select("line").where(F.length("line") >= min_chars).distinct()
-    distinct = distinct.withColumn("id", F.md5("line"))
-    keys = F.concat(F.transform(segment_keys(F.col("line"), max_edits, False),
-                                lambda k: F.struct(k.alias("key"), F.lit(1).alias("own"))),
-                    F.transform(F.array_distinct(segment_keys(F.col("line"), max_edits, True)),
-                                lambda k: F.struct(k.alias("key"), F.lit(0).alias("own"))))
-    counts = F.array(*[(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))) for c in COUNTED])
-    sent = distinct.select(F.explode(keys).alias("k"))
-    shared = sent.groupBy("k.key").agg(F.sum("k.own").alias("owners"), F.count(F.lit(1)).alias("all")).where(
-        "owners > 0 and all > 2 * owners").select("key")
-    shared = checkpointed(shared)
-    met = checkpointed(distinct.select("id", "line", counts.alias("letters"), F.explode(keys).alias("k"))
-                       .select("id", "line", "letters", "k.key", "k.own").join(shared, "key", "left_semi"))
-    a, b = met.where("own = 1").alias("a"), met.where("own = 0").alias("b")
+    if min_chars < STEP:
+        raise ValueError(f"min_chars must be at least {STEP}")
+    lines = lines.select("line").where(F.length("line") >= min_chars)
+    sent = lines.select(F.xxhash64("line").alias("x"), F.explode(segment_keys(F.col("line"), max_edits)).alias("k"))
+    sent = sent.select("x", "k.key", "k.own")
+    shared = checkpointed(sent.groupBy("key").agg(F.min("x").alias("low"), F.max("x").alias("high"), F.max("own").alias("own"))
+                          .where("low != high and own = 1").select("key"))
+    likely = checkpointed(sent.join(small_or_shuffled(shared), "key", "left_semi").distinct())
+    counts = F.array(*[F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in COUNTED])
+    texts = (lines.withColumn("x", F.xxhash64("line"))
+             .join(small_or_shuffled(checkpointed(likely.select("x").distinct())), "x", "left_semi").distinct()
+             .withColumns({"letters": counts, "id": line_id(F.col("line"))}))
+    met = checkpointed(likely.join(texts, "x"))
+    a, b = met.where("own = 1").alias("a"), met.alias("b")
     apart = F.aggregate(F.zip_with("a.letters", "b.letters", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    close = ((F.col("a.id") != F.col("b.id")) & (F.abs(F.length("a.line") - F.length("b.line")) <= max_edits)
-             & (apart <= 2 * max_edits)
-             & F.levenshtein("a.line", "b.line", max_edits).between(0, max_edits))
+    once = (F.col("b.own") == 0) | (F.col("a.id") < F.col("b.id"))
+    close = (once & (F.col("a.id") != F.col("b.id")) & (F.abs(F.length("a.line") - F.length("b.line")) <= max_edits)
+             & (apart <= 2 * max_edits) & F.levenshtein("a.line", "b.line", max_edits).between(0, max_edits))
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & close)
             .select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct())
 
@@ -88,7 +108,7 @@ def line_classes(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = M
     links = checkpointed(edit_links(lines, max_edits, min_chars))
     classes = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
-    places = lines.select("doc_id", "line_no", F.md5("line").alias("id")).join(classes.join(degree, "id"), "id", "left")
+    places = lines.select("doc_id", "line_no", line_id(F.col("line")).alias("id")).join(classes.join(degree, "id"), "id", "left")
     places = places.select("doc_id", "line_no", F.coalesce("component", "id").alias("class"),
                            F.coalesce("links", F.lit(0)).alias("links"))
     first = places.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
