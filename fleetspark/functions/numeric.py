@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number as it may appear in a log field: sign, digits, optional
 # fraction and optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def round_even(x: Column, digits: int | None) -> Column:
@@ -30,8 +30,3 @@ def parse_decimal(text: Column) -> Column:
     """A decimal number from text; anything else, or a non-finite value, is null."""
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     return finite_or_null(value)
-
-
-def parse_int(text: Column, type_: str = "int") -> Column:
-    """Digits (optionally signed) read as an integer, else null; no trimming."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(type_))

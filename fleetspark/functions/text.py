@@ -11,10 +11,14 @@ def decode_log_bytes(content: Column) -> Column:
 
     Content that starts with the bytes FF FE is UTF-16 little-endian after
     those two bytes; anything else is UTF-8 with each invalid byte sequence
-    replaced by U+FFFD.
+    replaced by U+FFFD.  A UTF-16 character that the end of the file cuts in
+    two is left out.
     """
+    whole = F.octet_length(content) - F.octet_length(content) % 2
+    half_pair = F.hex(F.substring(content, whole, F.lit(1))).rlike("^D[89AB]")
+    whole = whole - F.when(half_pair, 2).otherwise(0)
     utf16 = F.hex(F.substring(content, 1, 2)) == F.lit("FFFE")
-    return (F.when(utf16, F.decode(F.substring(content, 3, 2147483647), "UTF-16LE"))
+    return (F.when(utf16, F.decode(F.substring(content, F.lit(3), whole - 2), "UTF-16LE"))
             .otherwise(F.make_valid_utf8(content.cast("string"))))
 
 

@@ -69,7 +69,7 @@ def parse_rejects(lines: DataFrame, field_count: int = config.LOG_FIELD_COUNT) -
 
 def event_ts(date: Column, time: Column) -> Column:
     """``date`` (yyyy-MM-dd) and ``time`` (HH:mm:ss with an optional 1-6 digit fraction) as a naive timestamp."""
-    ok = date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & time.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$")
+    ok = date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & time.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z")
     return F.when(ok, F.concat_ws(" ", date, time).try_cast("timestamp_ntz"))
 
 

@@ -31,9 +31,9 @@ def roster_clean(roster: DataFrame, rule: str = "current") -> DataFrame:
 
 def hm_minutes(text: Column) -> Column:
     """Minutes after midnight of an ``H:mm`` text (hour 0-23, minute 00-59), else null."""
-    m = F.regexp_extract(text, r"^([0-9]{1,2}):([0-5][0-9])$", 0)
-    hour = F.regexp_extract(text, r"^([0-9]{1,2}):([0-5][0-9])$", 1).try_cast("int")
-    minute = F.regexp_extract(text, r"^([0-9]{1,2}):([0-5][0-9])$", 2).try_cast("int")
+    m = F.regexp_extract(text, r"^([0-9]{1,2}):([0-5][0-9])\z", 0)
+    hour = F.regexp_extract(text, r"^([0-9]{1,2}):([0-5][0-9])\z", 1).try_cast("int")
+    minute = F.regexp_extract(text, r"^([0-9]{1,2}):([0-5][0-9])\z", 2).try_cast("int")
     return F.when((m != "") & (hour <= 23), hour * 60 + minute)
 
 

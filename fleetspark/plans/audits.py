@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.operators import audit
 from fleetspark.session import fresh_subdir
 from fleetspark.sources.logs import log_lines
-from fleetspark.sources.sinks import write_audit_reports
+from fleetspark.sources.sinks import REPORT_CSV, write_audit_reports
 from fleetspark.tables import read_table
 
 
@@ -38,7 +38,7 @@ def audit_report(spark: SparkSession, folder: str, out: str | None = None) -> Da
     if not rows.isEmpty():
         (rows.withColumnRenamed("file", "File").withColumnRenamed("line_number", "Line Number")
          .withColumnRenamed("line_content", "Line Content")
-         .write.mode("overwrite").option("header", True).csv(target))
+         .write.mode("overwrite").options(**REPORT_CSV).csv(target))
     return rows
 
 

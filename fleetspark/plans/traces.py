@@ -87,8 +87,8 @@ def clean_and_detect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Harsh event labels of the cleaned rows, for flags and onsets."""
-    return enrich.event_labels(curation_run(spark, folder).cleaned).select(*KEY, "map_grouping", "map_grouping_unique")
+    """Harsh event labels of the measured rows, for flags and onsets."""
+    return enrich.event_labels(curation_run(spark, folder).measured).select(*KEY, "map_grouping", "map_grouping_unique")
 
 
 def hour_buckets(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators.enrich import CURATED_HEADERS
 
-MAX_FIELDS = 64
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_WIDE_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
+#: One field with the comma before it; a quoted field may hold commas and doubled quotes.
+CSV_FIELD = r',(?:"[^"]*+(?:""[^"]*+)*+")?[^,]*+'
 BACKUP_HEADER = "DateTime Backup"
 
 DOUBLE_COLUMNS = {"lat", "long", "heading", "speed", "acceleration", "g_force", "g_force_g", "haversine",
@@ -33,11 +32,13 @@ def choose(files: DataFrame, prefix: str | None = None) -> DataFrame:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line as an array of strings (standard double-quote quoting)."""
-    parsed = F.from_csv(line, _WIDE_SCHEMA, CSV_OPTIONS)
-    arr = F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
-    n = F.size(F.regexp_extract_all(line, F.lit(r'(?:^|,)(?:"(?:[^"]|"")*"|[^,]*)'), 0))
-    return F.slice(arr, 1, F.least(n, F.lit(MAX_FIELDS)))
+    """All fields of one CSV line as an array of strings (standard double-quote quoting); empty fields are null."""
+    def value(field: Column) -> Column:
+        text = F.substring(field, 2, F.length(field))
+        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.rlike('(?s)^".*"\\z'), inner).when(text != "", text)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 0), value)
 
 
 def with_lines(files: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def typed(value: Column, name: str) -> Column:
     if name in INT_COLUMNS:
         return F.when(value.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(value).try_cast("int"))
     if name in TIME_COLUMNS:
-        return F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        return F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
                       value.try_cast("timestamp_ntz"))
     if name in BOOL_COLUMNS:
         return F.when(value == "True", F.lit(True)).when(value == "False", F.lit(False))

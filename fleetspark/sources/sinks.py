@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators.enrich import CURATED_HEADERS
 
+#: Report files give back every line as it was: outer spaces stay and quotes are doubled.
+REPORT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _writer(folder: str):
     def write(batches):
@@ -114,7 +117,7 @@ def write_audit_reports(findings: DataFrame, folder: str) -> None:
     """
     (findings.select("audit", F.col("file").alias("File"), F.col("line_number").alias("Line Number"),
                      F.col("line_content").alias("Line Content"))
-     .write.mode("overwrite").partitionBy("audit").option("header", True).csv(folder))
+     .write.mode("overwrite").partitionBy("audit").options(**REPORT_CSV).csv(folder))
 
 
 def table_append(df: DataFrame, table: str, jdbc_url: str | None = None, properties: dict | None = None,
