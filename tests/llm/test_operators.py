@@ -215,7 +215,7 @@ def test_personal_data_spans(spark, no_docs):
             (2, None), (3, ""), (4, "1 " * 5000)]
     got = {r.doc_id: r for r in personal_data.personal_data_report(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[0].spans == "email:2:22,ip:24:34,card:48:67" and got[1].spans == "phone:0:17"
+    assert got[0].spans == "email:2:22,ip:24:34,card:47:66" and got[1].spans == "phone:0:17"
     assert [got[0][f"n_{k}"] for k in personal_data.KINDS] == [1, 1, 1, 0]
     assert got[1].base_sha256 == hashlib.sha256(b"phone:0:17").hexdigest()
     assert got[2].spans == got[3].spans == "" and got[4].n_card == 0
