@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark import config
-from fleetspark.operators.sizing import broadcast_if_small
 
 
 def division_column(division: str) -> str:
@@ -20,11 +19,9 @@ DIVISION_COLUMNS = tuple(division_column(d) for d in config.DIVISIONS)
 def depot_lookup(df: DataFrame, depots: DataFrame, code_col: str = "depot_code") -> DataFrame:
     """Add ``depot_name`` and ``division`` by exact (case-sensitive) depot code; null when unknown.
 
-    The depot dimension is broadcast when it is small (it is a fixed list of
-    depots); otherwise the lookup is an ordinary join.
+    Spark broadcasts the depots from their measured size.
     """
     dim = depots.select(F.col("depot_code").alias("__code"), "depot_name", "division").dropDuplicates(["__code"])
-    dim = broadcast_if_small(dim)
     return df.join(dim, F.col(code_col) == F.col("__code"), "left").drop("__code")
 
 

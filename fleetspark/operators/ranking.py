@@ -13,20 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.session import stored
+
 
 def ordered_position(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
                      out: str = "rank") -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` within its ``group``.
 
     Ties are broken by whatever else is in ``order``; pass a total order for a
-    deterministic result.
+    deterministic result.  Range boundaries come from a sample and differ from
+    run to run, so the rows are stored once together with their range, and
+    both the numbering and the counts read that copy.
     """
-    keyed = df.repartitionByRange(*[F.col(g) for g in group], *order).withColumn("__pid", F.spark_partition_id())
-    local = Window.partitionBy("__pid", *group).orderBy(*order)
-    keyed = keyed.withColumn("__local", F.row_number().over(local))
-    counts = keyed.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__n"))
-    lower = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(lower), F.lit(0))).drop("__n")
-    return (keyed.join(offsets, ["__pid", *group])
-            .withColumn(out, (F.col("__off") + F.col("__local")).cast("int"))
-            .drop("__pid", "__local", "__off"))
+    ranged = df.repartitionByRange(*[F.col(g) for g in group], *order)
+    keyed = stored(ranged.withColumn("__range", F.spark_partition_id()))
+    local = Window.partitionBy("__range", *group).orderBy(*order)
+    counts = keyed.groupBy("__range", *group).agg(F.count(F.lit(1)).alias("__n"))
+    lower = Window.partitionBy(*group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__range", *group, F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__before"))
+    return (keyed.withColumn("__local", F.row_number().over(local)).join(offsets, ["__range", *group])
+            .withColumn(out, (F.col("__before") + F.col("__local")).cast("int"))
+            .drop("__range", "__local", "__before"))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark import config
+from fleetspark.plans.curated import write_curation
 from fleetspark.plans.curation import CurationRun
 from fleetspark.session import fresh_subdir
 from fleetspark.sources import archives as arch
-from fleetspark.sources.sinks import curated_write, run_write, write_named_files
+from fleetspark.sources.sinks import run_write, write_named_files
 from fleetspark.tables import read_table
 
 
@@ -56,9 +57,10 @@ def land_archives(archives: DataFrame, selected: DataFrame, landing: str) -> Non
     run_write(write_named_files(rows, landing, "path", "content"))
 
 
-def select_archives(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Pick archives of fleet buses within the date window and land them for extraction."""
-    selected = selected_archives(spark, folder)
+def select_archives(spark: SparkSession, folder: str, out: str | None = None, lists: list[str] | None = None,
+                    start: str = config.WINDOW_START, end: str = config.WINDOW_END) -> DataFrame:
+    """Pick archives of the chosen depots' buses within the date window and land them for extraction."""
+    selected = selected_archives(spark, folder, lists, start, end)
     land_archives(_archives(spark, folder), selected, out or fresh_subdir(spark, "landing"))
     return selected
 
@@ -76,10 +78,14 @@ def member_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def run_extraction(archives: DataFrame, out: str) -> DataFrame:
     """Unzip, drop duplicate members, write them to ``out/members`` and the ledger to ``out/ledger``.
 
-    Archives stay in place.  Rerunning over the same input writes the same files.
+    The kept members are stored once as a table below ``out/tables``; the files
+    and the returned rows come from it.  Archives stay in place.  Rerunning
+    over the same input writes the same files.
     """
     opened = arch.open_archives(archives)
-    kept = arch.member_dedup(arch.zip_members(opened))
+    table = fresh_subdir(archives.sparkSession, "members", os.path.join(out, "tables"))
+    arch.member_dedup(arch.zip_members(opened)).write.parquet(table)
+    kept = archives.sparkSession.read.parquet(table)
     run_write(write_named_files(kept, os.path.join(out, "members"), "output_name", "content"))
     arch.archive_rejects(opened).write.mode("overwrite").parquet(os.path.join(out, "ledger"))
     return kept
@@ -96,21 +102,19 @@ def members_as_log_files(members: DataFrame) -> DataFrame:
                           F.lit(None).cast("timestamp_ntz").alias("modified_at"), "content")
 
 
-def run_archive_curation(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def run_archive_curation(spark: SparkSession, folder: str, out: str, lists: list[str] | None = None,
+                         start: str = config.WINDOW_START, end: str = config.WINDOW_END) -> DataFrame:
     """Select archives, land them, extract them, and curate the members as landed logs.
 
     Writes ``landing``, ``members``, ``ledger`` and ``curated`` below ``out``.
     """
     archives = _archives(spark, folder)
-    selected = selected_archives(spark, folder)
+    selected = selected_archives(spark, folder, lists, start, end)
     land_archives(archives, selected, os.path.join(out, "landing"))
-    chosen = archives.join(selected.select("path"), "path", "left_semi")
-    members = run_extraction(chosen, out)
+    members = run_extraction(archives.join(selected.select("path"), "path", "left_semi"), out)
     run = CurationRun(members_as_log_files(members), read_table(spark, folder, "rosters"),
                       read_table(spark, folder, "depots"))
-    curated_write(run.curated, os.path.join(out, "curated"))
-    run.rejects.write.mode("append").parquet(os.path.join(out, "ledger"))
-    return run.curated
+    return write_curation(run, out)
 
 
 # Reference statements (DuckDB, input tables registered as views) of what catalog queries return.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetspark import config
 from fleetspark.operators import audit
 from fleetspark.session import fresh_subdir
 from fleetspark.sources.logs import log_lines
@@ -16,14 +16,14 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return log_lines(read_table(spark, folder, "log_files"))
 
 
-def audit_field_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines without exactly sixteen fields."""
-    return audit.audit_field_count(_lines(spark, folder))
+def audit_field_count(spark: SparkSession, folder: str, n: int = config.LOG_FIELD_COUNT) -> DataFrame:
+    """Raw lines without exactly ``n`` fields."""
+    return audit.audit_field_count(_lines(spark, folder), n)
 
 
-def audit_date_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines too short or not starting with the expected year and month."""
-    return audit.audit_date_prefix(_lines(spark, folder))
+def audit_date_prefix(spark: SparkSession, folder: str, prefix: str = audit.DEFAULT_PREFIX) -> DataFrame:
+    """Raw lines too short or not starting with ``prefix``, the expected year and month."""
+    return audit.audit_date_prefix(_lines(spark, folder), prefix)
 
 
 def audit_prompt_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,9 +42,10 @@ def audit_report(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return rows
 
 
-def audit_logs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def audit_logs(spark: SparkSession, folder: str, out: str | None = None, n: int = config.LOG_FIELD_COUNT,
+               prefix: str = audit.DEFAULT_PREFIX) -> DataFrame:
     """All three audits in one pass; one escaped CSV report per audit that has findings."""
-    findings = audit.audit_all(_lines(spark, folder))
+    findings = audit.audit_all(_lines(spark, folder), n, prefix)
     write_audit_reports(findings, out or fresh_subdir(spark, "audit-logs"))
     return findings
 
@@ -54,11 +55,9 @@ def character_census(spark: SparkSession, folder: str) -> DataFrame:
     return audit.character_census(_lines(spark, folder))
 
 
-def distinct_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Sorted distinct lines of earlier runs' error logs."""
-    return audit.distinct_errors(read_table(spark, folder, "run_messages"))
-
-
+def distinct_errors(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+    """Sorted distinct lines of the named run logs (default: all error logs)."""
+    return audit.distinct_errors(read_table(spark, folder, "run_messages"), names)
 
 
 # Reference statement (DuckDB, input tables registered as views) of the sorted distinct error lines.

@@ -8,48 +8,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark import config
-from fleetspark.config import FIRST, SECOND
+from fleetspark.config import CURRENT, FIRST, SECOND, CurationRules
 from fleetspark.operators import enrich, motion, parse, roster, timeline
 from fleetspark.plans.curation import CurationRun
 from fleetspark.plans.inputs import curation_run
-from fleetspark.session import fresh_subdir
+from fleetspark.session import fresh_subdir, path_exists
+from fleetspark.sources.sinks import curated_files, run_write
 from fleetspark.sources.sinks import curated_write as write_curated_files
 
 ONSET_COLUMNS = ("source_file", "shift_id", "ts", "bus_id", "operator", "route", "depot_code", "lat", "long",
                  "speed_mph", "g_force_g", "gps_g_force_g", "event")
 
 
-def curate_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated per-second table over all landed logs (current rules)."""
-    return curation_run(spark, folder).curated
+def write_curation(run: CurationRun, out: str) -> DataFrame:
+    """Store the curated rows below ``out/tables``, their CSV files in ``out/curated`` and bad lines in ``out/ledger``.
+
+    The rows are worked out once: the files and the returned rows come from the stored table.
+    """
+    spark = run.files.sparkSession
+    table = fresh_subdir(spark, "curated", os.path.join(out, "tables"))
+    run.curated.write.parquet(table)
+    rows = spark.read.parquet(table)
+    run_write(curated_files(rows, os.path.join(out, "curated")))
+    run.rejects.write.mode("append").parquet(os.path.join(out, "ledger"))
+    return rows
 
 
 def run_curation_job(run: CurationRun, out: str) -> DataFrame:
-    """Batch job: curate, write one CSV per log file and operator, and write the reject ledger.
+    """``write_curation`` that refuses to start when ``out`` exists.
 
-    Refuses to start when ``out`` exists.  Bad lines and files go to the
-    ledger and never stop the other files.  Returns the curated rows.
+    Bad lines and files go to the ledger and never stop the other files.
     """
-    if os.path.exists(out):
+    if path_exists(run.files.sparkSession, out):
         raise FileExistsError(f"output folder {out} already exists")
-    write_curated_files(run.curated, os.path.join(out, "curated"))
-    run.rejects.write.mode("errorifexists").parquet(os.path.join(out, "ledger"))
-    return run.curated
+    return write_curation(run, out)
 
 
-def curate_logs_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """``run_curation_job`` over the tables of ``folder``, into ``out`` (default: a new shared subfolder)."""
-    return run_curation_job(curation_run(spark, folder), out or fresh_subdir(spark, "curate-logs"))
+def curate_logs(spark: SparkSession, folder: str, out: str | None = None,
+                rules: CurationRules = CURRENT) -> DataFrame:
+    """Curate all landed logs into ``out`` (default: a new shared subfolder); returns the per-second table."""
+    return run_curation_job(curation_run(spark, folder, rules), out or fresh_subdir(spark, "curate-logs"))
 
 
 def curated_project(spark: SparkSession, folder: str, layout: int = 28) -> DataFrame:
     """Curated rows in the 34, 28 or 11 column layout."""
-    return enrich.curated_project(curate_logs(spark, folder), layout)
+    return enrich.curated_project(curation_run(spark, folder).curated, layout)
 
 
 def curated_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write curated CSV files (one per log file and operator); list what was written."""
-    return write_curated_files(curate_logs(spark, folder), out or fresh_subdir(spark, "curated-write"))
+    return write_curated_files(curation_run(spark, folder).curated, out or fresh_subdir(spark, "curated-write"))
 
 
 def harsh_onsets(curated: DataFrame) -> DataFrame:
@@ -60,9 +68,9 @@ def harsh_onsets(curated: DataFrame) -> DataFrame:
         "g_force_g", "gps_g_force_g", F.col("map_grouping_unique").alias("event"))
 
 
-def harsh_event_onsets(spark: SparkSession, folder: str) -> DataFrame:
+def harsh_event_onsets(spark: SparkSession, folder: str, rules: CurationRules = CURRENT) -> DataFrame:
     """Which operator accelerated or braked harshly, when and where."""
-    return harsh_onsets(curate_logs(spark, folder))
+    return harsh_onsets(curation_run(spark, folder, rules).curated)
 
 
 def _older_traces(run: CurationRun, per_second: DataFrame, keep: str, rollover: bool, order: str) -> DataFrame:
@@ -110,8 +118,9 @@ def curate_logs_v2(spark: SparkSession, folder: str) -> DataFrame:
     return _older_traces(run, merged, keep="all", rollover=True, order="ts")
 
 
-def curate_archives(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Select archives by fleet and date, extract them, and curate the extracted logs."""
+def curate_archives(spark: SparkSession, folder: str, out: str | None = None, lists: list[str] | None = None,
+                    start: str = config.WINDOW_START, end: str = config.WINDOW_END) -> DataFrame:
+    """Select archives by depot list and date, extract them, and curate the extracted logs."""
     from fleetspark.plans.archives import run_archive_curation
 
-    return run_archive_curation(spark, folder, out or fresh_subdir(spark, "curate-archives"))
+    return run_archive_curation(spark, folder, out or fresh_subdir(spark, "curate-archives"), lists, start, end)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetspark import config
 from fleetspark.config import CURRENT, CurationRules
 from fleetspark.operators import cleaning, enrich, motion, parse, roster, timeline
+from fleetspark.session import stored
 from fleetspark.sources.logs import cluster_by_file, log_lines
 from fleetspark.sources.rosters import roster_scan
 
@@ -60,11 +61,6 @@ def finish_curated(measured: DataFrame, depots: DataFrame) -> DataFrame:
     return out.na.fill(0.0, subset=doubles)
 
 
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    spark = df.sparkSession
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
-
-
 @dataclass
 class CurationRun:
     """All stages of the current curation over one set of inputs."""
@@ -74,7 +70,7 @@ class CurationRun:
     depots: DataFrame | None = None
     rules: CurationRules = CURRENT
     cluster: bool = True
-    checkpoint: bool = True  # materialise the cleaned traces in spark.checkpoint.dir when it is set
+    checkpoint: bool = False  # store the shift traces once, for jobs that read several later stages
 
     # -- logs ---------------------------------------------------------------
     @cached_property
@@ -152,9 +148,7 @@ class CurationRun:
         """
         df = motion.speed_to_mph(self.complete, self.rules.mph_factor, self.rules.mph_digits)
         df = df.select(*TRACE_COLUMNS)
-        if self.checkpoint and _has_checkpoint_dir(df):
-            df = df.checkpoint(eager=True)
-        return df
+        return stored(df) if self.checkpoint else df
 
     @cached_property
     def forward(self) -> DataFrame:

@@ -9,7 +9,11 @@ from fleetspark.plans.curation import CurationRun
 from fleetspark.tables import read_table
 
 
-def curation_run(spark: SparkSession, folder: str, rules: CurationRules = CURRENT) -> CurationRun:
-    """A curation run over ``log_files``, ``rosters`` and ``depots`` of ``folder``."""
+def curation_run(spark: SparkSession, folder: str, rules: CurationRules = CURRENT,
+                 cluster: bool = True) -> CurationRun:
+    """A curation run over ``log_files``, ``rosters`` and ``depots`` of ``folder``.
+
+    Row-wise stages need no clustering by file; pass ``cluster=False`` for them.
+    """
     return CurationRun(read_table(spark, folder, "log_files"), read_table(spark, folder, "rosters"),
-                       read_table(spark, folder, "depots"), rules)
+                       read_table(spark, folder, "depots"), rules, cluster)

@@ -31,7 +31,7 @@ def drop_prompt_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed log records of all prompt-free lines that are not over-long."""
-    return curation_run(spark, folder).records.select(*RECORD_OUT)
+    return curation_run(spark, folder, cluster=False).records.select(*RECORD_OUT)
 
 
 def bus_id_from_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,11 +41,11 @@ def bus_id_from_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Timestamp of each record from its date and time fields."""
-    return parse.event_time(curation_run(spark, folder).records).select("source_file", "line_no", "ts")
+    return parse.event_time(curation_run(spark, folder, cluster=False).records).select("source_file", "line_no", "ts")
 
 
 def _snap(spark: SparkSession, folder: str, mode: str) -> DataFrame:
-    run = curation_run(spark, folder)
+    run = curation_run(spark, folder, cluster=mode != "nearest")
     return timeline.snap_seconds(run.timed, mode).select("source_file", "line_no", "ts", "ts_snapped")
 
 
@@ -76,7 +76,7 @@ def log_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def module_filter(spark: SparkSession, folder: str, negate: bool = False) -> DataFrame:
     """Records of the Framework module (or, negated, all the others)."""
-    return parse.module_filter(curation_run(spark, folder).records, negate).select(*RECORD_OUT)
+    return parse.module_filter(curation_run(spark, folder, cluster=False).records, negate).select(*RECORD_OUT)
 
 
 def framework_per_second(spark: SparkSession, folder: str, negate: bool = False) -> DataFrame:
@@ -86,9 +86,9 @@ def framework_per_second(spark: SparkSession, folder: str, negate: bool = False)
     return timeline.dedup_first(timeline.snap_seconds(side, "boundary"))
 
 
-def dedup_first(spark: SparkSession, folder: str) -> DataFrame:
-    """First Framework record per file and second (older rule)."""
-    return framework_per_second(spark, folder, negate=False)
+def dedup_first(spark: SparkSession, folder: str, negate: bool = False) -> DataFrame:
+    """First Framework record (or, negated, first other record) per file and second (older rule)."""
+    return framework_per_second(spark, folder, negate)
 
 
 def module_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +100,6 @@ def module_merge(spark: SparkSession, folder: str) -> DataFrame:
 def reject_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable archives, over-long lines and lines without a valid timestamp."""
     archives = archive_rejects(open_archives(read_table(spark, folder, "log_archives")))
-    return archives.unionByName(curation_run(spark, folder).rejects)
+    return archives.unionByName(curation_run(spark, folder, cluster=False).rejects)
 
 

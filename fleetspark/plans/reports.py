@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,11 @@ def depot_hour_harsh_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def harsh_hotspots(spark: SparkSession, folder: str, cell_deg: float = 0.001) -> DataFrame:
     """Grid cells where harsh events start, by event type, ranked by onsets within each type."""
-    onsets = harsh_onsets(curation_run(spark, folder).curated)
+    return ranked_cells(harsh_onsets(curation_run(spark, folder).curated), cell_deg)
+
+
+def ranked_cells(onsets: DataFrame, cell_deg: float = 0.001) -> DataFrame:
+    """Count event onsets by grid cell and rank the cells of each event, most onsets first."""
     cells = onsets.select(F.floor(F.col("lat") / cell_deg).cast("bigint").alias("cell_lat"),
                           F.floor(F.col("long") / cell_deg).cast("bigint").alias("cell_long"),
                           "event", "bus_id", "operator")
@@ -62,7 +68,7 @@ def shift_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_fault_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per log file: trace rows removed by each cleaning stage, and rows left."""
-    run = curation_run(spark, folder)
+    run = replace(curation_run(spark, folder), checkpoint=True)
     stages = [("traced", run.traces), ("forward", run.forward), ("false_zero", run.false_zeros_removed),
               ("short_zero", run.short_zeros_removed), ("final", run.cleaned)]
     counts = None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "fleetspark",
@@ -51,6 +51,20 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def fresh_subdir(spark: SparkSession, prefix: str) -> str:
-    """A new, not yet existing folder below the shared folder, for one run of a job."""
-    return os.path.join(shared_dir(spark), f"{prefix}-{uuid.uuid4().hex[:12]}")
+def fresh_subdir(spark: SparkSession, prefix: str, parent: str | None = None) -> str:
+    """A new, not yet existing folder below ``parent`` (default: the shared folder), for one run of a job."""
+    return os.path.join(parent or shared_dir(spark), f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder; later steps and retries read that copy."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whichever file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)

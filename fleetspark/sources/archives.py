@@ -9,7 +9,10 @@ bus-day) is the unit of work, so no archive ever passes through the driver.
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,7 +20,6 @@ from pyspark.sql import functions as F
 
 from fleetspark import config
 from fleetspark.operators.parse import bus_regex, name_date
-from fleetspark.operators.sizing import broadcast_if_small
 
 CATALOG_COLUMNS = ("path", "file_name", "bus_id", "log_date", "modified_at", "size_kib")
 
@@ -59,7 +61,7 @@ def fleet_scan(fleet_lists: DataFrame, lists: list[str] | None = None) -> DataFr
 
 def fleet_semi_join(catalog: DataFrame, buses: DataFrame) -> DataFrame:
     """Catalog rows whose bus is in ``buses`` (integer equality; null never matches)."""
-    return catalog.join(broadcast_if_small(buses.select("bus_id")), "bus_id", "left_semi").select(*CATALOG_COLUMNS)
+    return catalog.join(buses.select("bus_id"), "bus_id", "left_semi").select(*CATALOG_COLUMNS)
 
 
 def select_archives(archives: DataFrame, fleet_lists: DataFrame, lists: list[str] | None = None,
@@ -72,23 +74,29 @@ MEMBER_SCHEMA = ("archive_path string, member_name string, content binary, membe
                  "error string")
 
 
+#: What reading a damaged archive can raise, depending on which of its bytes are hit.
+UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError,
+              ValueError, NotImplementedError, RuntimeError)
+
+
+def _archive_rows(path, content):
+    try:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as zf:
+            members = [(i.filename, zf.read(i)) for i in zf.infolist() if not i.is_dir()]
+    except UNREADABLE as exc:
+        return [(path, None, None, None, f"cannot open as zip: {type(exc).__name__}: {exc}")]
+    if not members:
+        return [(path, None, None, 0, "archive has no members")]
+    return [(path, name, data, len(members), None) for name, data in members]
+
+
 def _unzip(batches):
+    """One output batch per archive, so a task holds the members of a single archive at a time."""
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    infos = [i for i in zf.infolist() if not i.is_dir()]
-                    members = [(i.filename, zf.read(i)) for i in infos]
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
-                    NotImplementedError, RuntimeError) as exc:
-                rows.append((path, None, None, None, f"cannot open as zip: {type(exc).__name__}: {exc}"))
-                continue
-            if not members:
-                rows.append((path, None, None, 0, "archive has no members"))
-            for name, data in members:
-                rows.append((path, name, data, len(members), None))
-        yield pd.DataFrame(rows, columns=["archive_path", "member_name", "content", "member_count", "error"])
+            yield pd.DataFrame(_archive_rows(path, content),
+                               columns=["archive_path", "member_name", "content", "member_count", "error"]
+                               ).astype({"member_count": "Int32"})
 
 
 def open_archives(archives: DataFrame) -> DataFrame:
@@ -114,24 +122,36 @@ def first_line_bytes(content) -> F.Column:
     return F.substring_index(content.cast("string"), "\r\n", 1).cast("binary")
 
 
-def member_dedup(members: DataFrame) -> DataFrame:
-    """Drop members repeating an earlier member's name and first line; rename same-named different members.
+def with_first_line(members: DataFrame) -> DataFrame:
+    """Add ``first_line``, the SHA-256 of each member's first line."""
+    return members.withColumn("first_line", F.sha2(first_line_bytes(F.col("content")), 256))
+
+
+def output_names(members: DataFrame) -> DataFrame:
+    """The members to keep: ``archive_path, member_name, first_line, output_name``.
 
     Within a (name, first line) group the member of the smallest archive path
     is kept.  Among kept members sharing a name, the one of the smallest
     archive path keeps the name; every other gets ``<stem>_<12 hex of its
-    first line's SHA-256><extension>``.  Both steps are aggregations with
-    map-side combining, so a large group of copies never gathers in one task.
+    first line's SHA-256><extension>``.  Only these narrow columns are
+    shuffled, and a large group of copies is combined before it moves.
+    """
+    kept = members.groupBy("member_name", "first_line").agg(F.min("archive_path").alias("archive_path"))
+    owners = kept.groupBy("member_name").agg(F.min(F.struct("archive_path", "first_line")).alias("__owner"))
+    stem, extension = (F.regexp_extract("member_name", r"^(.*?)(\.[^./]*)?$", part) for part in (1, 2))
+    renamed = F.concat(stem, F.lit("_"), F.substring("first_line", 1, 12), extension)
+    return kept.join(owners, "member_name").select(
+        "archive_path", "member_name", "first_line",
+        F.when(F.struct("archive_path", "first_line") == F.col("__owner"), F.col("member_name"))
+        .otherwise(renamed).alias("output_name"))
+
+
+def member_dedup(members: DataFrame) -> DataFrame:
+    """Drop members repeating an earlier member's name and first line; rename same-named different members.
+
+    ``output_names`` says which members stay and under which name.  Contents
+    meet it on the archive path, so a name that every archive uses stays spread.
     """
-    keyed = members.withColumn("__fl", F.sha2(first_line_bytes(F.col("content")), 256))
-    firsts = keyed.groupBy("member_name", "__fl").agg(F.min("archive_path").alias("archive_path"))
-    kept = keyed.join(firsts, ["member_name", "__fl", "archive_path"], "left_semi")
-    owner = kept.groupBy("member_name").agg(F.min("archive_path").alias("__owner"))
-    stem = F.regexp_extract("member_name", r"^(.*?)(\.[^./]*)?$", 1)
-    ext = F.regexp_extract("member_name", r"^(.*?)(\.[^./]*)?$", 2)
-    renamed = F.concat(stem, F.lit("_"), F.substring("__fl", 1, 12), ext)
-    return (kept.join(owner, "member_name")
-            .select("archive_path", "member_name",
-                    F.when(F.col("archive_path") == F.col("__owner"), F.col("member_name"))
-                    .otherwise(renamed).alias("output_name"),
-                    "content"))
+    keyed = members if "first_line" in members.columns else with_first_line(members)
+    return keyed.join(output_names(keyed), ["archive_path", "member_name", "first_line"]).select(
+        "archive_path", "member_name", "output_name", "content")

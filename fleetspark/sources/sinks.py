@@ -8,50 +8,62 @@ a name again replaces the earlier file, which makes replays idempotent.
 from __future__ import annotations
 
 import os
+import re
+import uuid
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetspark.operators.enrich import CURATED_HEADERS
+from fleetspark.session import fresh_subdir
 
 #: Report files give back every line as it was: outer spaces stay and quotes are doubled.
 REPORT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def path_below(name: str) -> str:
+    """``name`` as a path that stays below the folder it is joined to.
+
+    Parts that would leave it or vanish ("..", "." and empty ones) get a
+    leading "%"; so do parts that look like the result, to keep names distinct.
+    """
+    return "/".join("%" + part if re.fullmatch(r"%*\.{0,2}", part) else part for part in name.split("/"))
+
+
 def _writer(folder: str):
     def write(batches):
         from pyarrow import fs
 
         filesystem, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
-        filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             sizes = []
-            for name, data in zip(pdf["__name"], pdf["__data"]):
+            for name, data in zip(pdf["path"], pdf["__data"]):
                 data = data.encode("utf-8") if isinstance(data, str) else bytes(data)
-                target = f"{root.rstrip('/')}/{name}"
-                parent = os.path.dirname(target)
-                if parent and parent != root:
-                    filesystem.create_dir(parent, recursive=True)
+                target = f"{root.rstrip('/')}/{path_below(name)}"
+                filesystem.create_dir(os.path.dirname(target), recursive=True)
                 with filesystem.open_output_stream(target) as out:
                     out.write(data)
                 sizes.append(len(data))
-            yield pd.DataFrame({"file_name": pdf["__name"], "bytes": sizes})
+            yield pdf.drop(columns="__data").assign(bytes=sizes)
     return write
 
 
-def write_named_files(df: DataFrame, folder: str, name_col: str, content_col: str) -> DataFrame:
-    """Write each row's ``content_col`` (binary or string) to ``folder/<name_col>``; returns ``file_name, bytes``.
+def write_named_files(df: DataFrame, folder: str, name_col: str, content_col: str,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Write each row's ``content_col`` (binary or string) to ``folder/<name_col>``; returns ``keep, path, bytes``.
 
     Lazy: the files are written when the returned DataFrame is evaluated.
     """
-    src = df.select(F.col(name_col).alias("__name"), F.col(content_col).alias("__data"))
-    return src.mapInPandas(_writer(folder), "file_name string, bytes long")
+    rows = df.select(*keep, F.col(name_col).alias("path"), F.col(content_col).alias("__data"))
+    schema = T.StructType(rows.drop("__data").schema.fields + [T.StructField("bytes", T.LongType())])
+    return rows.mapInPandas(_writer(folder), schema)
 
 
-def run_write(df: DataFrame) -> list:
-    """Evaluate a lazy write; returns the written ``(file_name, bytes)`` rows (one small row per file)."""
-    return df.collect()
+def run_write(df: DataFrame) -> None:
+    """Evaluate a lazy write on the executors; nothing returns to the driver."""
+    df.write.format("noop").mode("overwrite").save()
 
 
 def curated_csv_line(df: DataFrame) -> F.Column:
@@ -99,15 +111,25 @@ def curated_files_content(curated: DataFrame) -> DataFrame:
         F.concat(F.lit(CURATED_HEADER_LINE + "\n"), body, F.lit("\n")).alias("content"))
 
 
+def curated_files(curated: DataFrame, folder: str) -> DataFrame:
+    """Lazy write of one headed CSV per (log file, operator), replacing earlier files of the same log file.
+
+    Files lie below the folder of their log file: a log sent again into
+    another folder has the same name, and both results stay.
+    """
+    source_folder = F.regexp_replace("source_file", r"[^/]*$", "")
+    files = curated_files_content(curated).withColumn("__path", F.concat(source_folder, "file_name"))
+    return write_named_files(files, folder, "__path", "content", ("file_name", "source_file", "operator", "row_count"))
+
+
 def curated_write(curated: DataFrame, folder: str) -> DataFrame:
-    """Write one headed CSV per (log file, operator) into ``folder``, replacing same-named files.
+    """Write ``curated_files`` into ``folder``; returns ``file_name, source_file, operator, row_count`` of each.
 
-    Returns ``file_name, source_file, operator, row_count`` of the written
-    files (the write runs when this is called).
+    The list is kept below ``folder/listings``, so reading it writes nothing again.
     """
-    files = curated_files_content(curated)
-    run_write(write_named_files(files, folder, "file_name", "content"))
-    return files.drop("content")
+    listing = f"{folder.rstrip('/')}/listings/{uuid.uuid4().hex}"
+    curated_files(curated, folder).drop("path", "bytes").write.parquet(listing)
+    return curated.sparkSession.read.parquet(listing)
 
 
 def write_audit_reports(findings: DataFrame, folder: str) -> None:
@@ -126,13 +148,17 @@ def table_append(df: DataFrame, table: str, jdbc_url: str | None = None, propert
 
     With ``jdbc_url`` the target is a database reached over JDBC (one
     connection per partition, inserts in batches); otherwise it is a table of
-    the Spark catalog.  Nothing removes duplicates: a rerun appends again.
+    the Spark catalog, created below the shared folder.  Nothing removes
+    duplicates: a rerun appends again.
     """
-    n = df.count()
+    spark = df.sparkSession
+    total = Observation()
+    counted = df.observe(total, F.count(F.lit(1)).alias("rows"))
     if jdbc_url:
-        props = dict(properties or {})
-        props.setdefault("batchsize", str(batch_size))
-        df.write.mode("append").jdbc(jdbc_url, table, properties=props)
+        props = {"batchsize": str(batch_size)} | (properties or {})
+        counted.write.mode("append").jdbc(jdbc_url, table, properties=props)
+    elif spark.catalog.tableExists(table):
+        counted.write.mode("append").saveAsTable(table)
     else:
-        df.write.mode("append").saveAsTable(table)
-    return n
+        counted.write.option("path", fresh_subdir(spark, "table")).saveAsTable(table)
+    return total.get["rows"]

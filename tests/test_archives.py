@@ -2,10 +2,12 @@
 
 import datetime as dt
 import io
+import os
 import zipfile
 
 from fleetspark.sources import archives as arch
 from fleetspark.sources.logs import LOG_FILE_SCHEMA
+from fleetspark.sources.sinks import run_write, write_named_files
 
 
 def zipped(members):
@@ -56,3 +58,31 @@ def test_extraction_and_dedup(spark):
     assert kept["s/3.zip"] != "m.txt" and kept["s/3.zip"].endswith(".txt")
     rejects = sorted(r.source for r in arch.archive_rejects(opened).collect())
     assert rejects == ["s/4.zip", "s/5.zip"]
+
+
+def test_damaged_stream_spares_other_archives(spark):
+    good = zipped([("m.txt", b"fine")])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("d.txt", bytes(range(256)) * 40)
+    damaged = bytearray(buf.getvalue())
+    damaged[40:60] = b"\xff" * 20  # deliberately corrupted compressed bytes
+    opened = arch.open_archives(archives(spark, [("s/1.zip", damaged), ("s/2.zip", good)]))
+    assert [r.archive_path for r in arch.zip_members(opened).collect()] == ["s/2.zip"]
+    assert [r.source for r in arch.archive_rejects(opened).collect()] == ["s/1.zip"]
+
+
+def test_same_name_twice_in_one_archive(spark):
+    twice = spark.createDataFrame([("s/1.zip", "m.txt", bytearray(b"A")), ("s/1.zip", "m.txt", bytearray(b"B"))],
+                                  "archive_path string, member_name string, content binary")
+    names = [r.output_name for r in arch.member_dedup(twice).collect()]
+    assert len(set(names)) == 2 and "m.txt" in names
+
+
+def test_member_names_stay_below_the_folder(spark, scratch):
+    names = ["../../x", "/etc/y", "a/./b", "%../../x", "plain.txt"]
+    df = spark.createDataFrame([(n, n) for n in names], "name string, content string")
+    folder = os.path.join(scratch, "deep", "er")
+    run_write(write_named_files(df, folder, "name", "content"))
+    found = [os.path.join(base, f) for base, _, files in os.walk(scratch) for f in files]
+    assert len(found) == len(names) and all(f.startswith(folder + "/") for f in found)

@@ -3,8 +3,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
-
 from fleetspark.functions.geo import vincenty_m_arrays
 from fleetspark.operators import motion
 from helpers import trace
@@ -68,7 +66,6 @@ def test_measure_first_row_zero(spark):
     out = motion.measure(trace(spark, [10, 20, 30])).orderBy("ts").collect()
     assert out[0].gps_speed == 0.0 and out[0].vincenty == 0.0 and out[0].gps_acceleration == 0.0
     assert out[1].gps_speed > 0
-    assert F is not None
 
 
 def test_fused_measure_equals_stepwise(spark):

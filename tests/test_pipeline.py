@@ -1,6 +1,7 @@
 """The whole curation over the small tables: keys, invariants and partition independence."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,10 +35,15 @@ def test_curated_key_unique_and_stages_only_remove(spark, folder):
     assert cur.where(F.col("map_grouping").isNull() | F.col("gps_speed").isNull()).count() == 0
 
 
-def test_fault_rates_add_up(spark, folder):
-    rates = reports.sensor_fault_rates(spark, folder).collect()
-    for r in rates:
-        assert r.traced_rows == r.first_rows + r.false_zero_rows + r.short_zero_rows + r.cleaned_rows + r.final_rows
+def test_fault_rates_count_the_rows_each_stage_removed(spark, folder):
+    run = curation_run(spark, folder)
+    stages = [run.traces, run.forward, run.false_zeros_removed, run.short_zeros_removed, run.cleaned]
+    left = [Counter(r.source_file for r in stage.select("source_file").collect()) for stage in stages]
+    for r in reports.sensor_fault_rates(spark, folder).collect():
+        n = [c[r.source_file] for c in left]
+        assert (r.traced_rows, r.final_rows) == (n[0], n[4])
+        assert (r.first_rows, r.false_zero_rows, r.short_zero_rows, r.cleaned_rows) == tuple(
+            before - after for before, after in zip(n, n[1:]))
 
 
 def test_result_does_not_depend_on_partitioning(spark, folder):
