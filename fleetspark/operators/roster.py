@@ -54,6 +54,12 @@ def shift_times(roster: DataFrame, rollover: bool = True) -> DataFrame:
     return out
 
 
+def bus_number(text: Column) -> Column:
+    """A roster's bus as an integer, spaces around it removed; null when it is none."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("int"))
+
+
 SHIFT_COLUMNS = ("shift_id", "bus_id", "service_date", "operator", "route", "depot_code", "po", "pi")
 
 
@@ -66,11 +72,11 @@ def roster_shifts(timed: DataFrame) -> DataFrame:
     """
     keyed = timed.select(
         "roster_row_id",
-        F.trim(F.col("bus")).try_cast("int").alias("bus_id"),
+        bus_number(F.col("bus")).alias("bus_id"),
         "service_date", "operator", "route", F.col("uts_depot").alias("depot_code"),
         F.col("actual_po_ts").alias("po"), F.col("actual_pi_ts").alias("pi"),
         "row_no",
-    ).where(F.col("bus_id").isNotNull() & F.trim(F.col("bus")).rlike(r"^[+-]?[0-9]+$"))
+    ).where("bus_id IS NOT NULL")
     return (keyed.groupBy("bus_id", "service_date", "operator", "route", "depot_code", "po", "pi")
             .agg(F.min("roster_row_id").alias("shift_id"))
             .select(*SHIFT_COLUMNS))
@@ -87,6 +93,44 @@ def roster_for_logs(file_buses: DataFrame, dates: DataFrame, shifts: DataFrame)
             .select("source_file", *SHIFT_COLUMNS))
 
 
+def roster_rejects(rows: DataFrame) -> DataFrame:
+    """Add ``reason``, why a roster row is no usable shift (the first that holds), else null.
+
+    ``rows`` carry ``service_date`` and the roster's text columns.  The
+    reasons in order: ``file`` (no service date), ``unscheduled``,
+    ``operator``, ``route``, ``bus``, ``time`` and ``repeated``: an otherwise
+    usable row with a smaller id is the same shift.
+    """
+    usable_time = hm_minutes(F.col("actual_po")).isNotNull() & hm_minutes(F.col("actual_pi")).isNotNull()
+    reason = (F.when(F.col("service_date").isNull(), "file")
+              .when(F.col("unscheduled_po") == "X", "unscheduled")
+              .when(F.col("operator").isNull() | F.col("operator").contains("*"), "operator")
+              .when(F.col("route").isNull(), "route")
+              .when(bus_number(F.col("bus")).isNull(), "bus")
+              .when(~usable_time, "time"))
+    judged = rows.withColumn("reason", reason)
+    first = roster_shifts(shift_times(judged.where("reason IS NULL"))).select(
+        F.col("shift_id").alias("roster_row_id"), F.lit(True).alias("__first"))
+    repeated = F.when(F.col("reason").isNull() & F.col("__first").isNull(), "repeated")
+    return (judged.join(first, "roster_row_id", "left")
+            .withColumn("reason", F.coalesce("reason", repeated)).drop("__first"))
+
+
+def missed_shifts(file_buses: DataFrame, dates: DataFrame, shifts: DataFrame, lookback_days: int = 1) -> DataFrame:
+    """Pairs of log file and shift that ``roster_for_logs`` leaves out.
+
+    A file meets the shifts of the full bus number in its name (``bus_regex``)
+    that began on one of its dates or up to ``lookback_days`` before one.
+    """
+    first_day = F.date_sub("log_date", lookback_days)
+    days = (dates.join(file_buses.select("source_file", "bus_regex"), "source_file")
+            .select("source_file", "bus_regex", F.explode(F.sequence(first_day, F.col("log_date"))).alias("day"))
+            .distinct())
+    pairs = days.join(shifts, (days.bus_regex == shifts.bus_id) & (days.day == shifts.service_date))
+    return (pairs.join(roster_for_logs(file_buses, dates, shifts), ["source_file", "shift_id"], "left_anti")
+            .select("source_file", *SHIFT_COLUMNS))
+
+
 def roster_shifts_last(file_shifts: DataFrame, roster: DataFrame) -> DataFrame:
     """Oldest rule: per ``(source_file, operator)`` keep only the shift whose roster row comes last.
 
@@ -131,9 +175,8 @@ def unmatched_log_days(file_buses: DataFrame, dates: DataFrame, roster: DataFram
     Files with a null bus are reported for every log date.
     """
     fd = dates.join(file_buses.select("source_file", "bus_slice"), "source_file")
-    keys = (roster.select(F.trim(F.col("bus")).try_cast("int").alias("__bus"),
-                          F.col("service_date").alias("__day"))
-            .where(F.trim(F.col("bus")).rlike(r"^[+-]?[0-9]+$")).distinct())
+    keys = (roster.select(bus_number(F.col("bus")).alias("__bus"), F.col("service_date").alias("__day"))
+            .where("__bus IS NOT NULL").distinct())
     cond = (fd.bus_slice == keys.__bus) & (fd.log_date == keys.__day)
     return fd.join(keys, cond, "left_anti").select(
         "source_file", F.col("bus_slice").alias("bus_id"), "log_date")

@@ -96,5 +96,5 @@ def module_merge(framework: DataFrame, others: DataFrame) -> DataFrame:
 
 def log_dates(records: DataFrame) -> DataFrame:
     """Distinct ``(source_file, log_date)``: the raw date fields that are valid yyyy-MM-dd dates."""
-    d = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("date", "yyyy-MM-dd"))
+    d = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date("date", "yyyy-MM-dd"))
     return records.select("source_file", d.alias("log_date")).where("log_date IS NOT NULL").distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetspark import config
 from fleetspark.functions.geo import haversine_m
 from fleetspark.operators.ranking import ordered_position
+from fleetspark.operators.roster import bus_number
 from fleetspark.plans.curated import harsh_onsets
 from fleetspark.plans.inputs import curation_run
 from fleetspark.sources.logs import log_lines
@@ -108,8 +109,8 @@ def fleet_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.countDistinct("source_file").alias("files"),
         F.coalesce(F.sum("__lines"), F.lit(0)).cast("bigint").alias("raw_lines"),
         F.coalesce(F.sum("__cur"), F.lit(0)).cast("bigint").alias("curated_rows"))
-    rostered = (run.roster.select(F.trim("bus").try_cast("int").alias("__bus"), F.col("service_date").alias("__day"))
-                .where(F.trim(F.col("bus")).rlike(r"^[+-]?[0-9]+$")).distinct())
+    rostered = (run.roster.select(bus_number(F.col("bus")).alias("__bus"), F.col("service_date").alias("__day"))
+                .where("__bus IS NOT NULL").distinct())
     cond = (agg.bus_id == rostered.__bus) & (agg.log_date == rostered.__day)
     return agg.join(rostered, cond, "left").select(
         "bus_id", "log_date", "files", "raw_lines", F.col("__bus").isNotNull().alias("rostered"), "curated_rows")

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetspark.operators import enrich, roster
 from fleetspark.plans.curation import TRACE_COLUMNS
 from fleetspark.plans.inputs import curation_run
+from fleetspark.session import fresh_subdir
+from fleetspark.sources.rosters import landed_rosters, roster_date
 from fleetspark.sources.rosters import roster_scan as scan
+from fleetspark.streaming import loads
 from fleetspark.tables import read_table
 
 
@@ -86,6 +93,38 @@ def division_flags(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.division_flags(depot_lookup(spark, folder)).select("shift_id", *enrich.DIVISION_COLUMNS)
 
 
+STORED_SHIFTS = ("source_file string, shift_id bigint, bus_id int, operator string, route string, depot_code string, "
+                 "po timestamp_ntz, pi timestamp_ntz, service_date date")
+
+
+def load_rosters(spark: SparkSession, csv_folder: str, out: str | None = None,
+                 days: Sequence[str] | None = None) -> DataFrame:
+    """Read roster CSV files, store usable shifts by service day and all other rows with the reason; returns each row's.
+
+    ``out`` holds two tables for ``current_rows``: ``shifts`` (``STORED_SHIFTS``,
+    one folder per service day) and ``rejected``.
+    A file that is read again replaces its rows in both.  With ``days`` only
+    the files of those service days are read; days without a file are skipped.
+    """
+    out = out or fresh_subdir(spark, "rosters")
+    rows = landed_rosters(spark, csv_folder).withColumn("service_date", roster_date(F.col("roster_file")))
+    if days is not None:
+        rows = rows.where(F.col("service_date").isin([date.fromisoformat(day) for day in days]))
+    load = loads.new_load()
+    judged = loads.write_rows(roster.roster_rejects(rows).withColumn("source_file", F.col("roster_file")),
+                              f"{out}/judged", load)
+    shifts = roster.shift_times(judged.where("reason IS NULL")).select(
+        "source_file", F.col("roster_row_id").alias("shift_id"), roster.bus_number(F.col("bus")).alias("bus_id"),
+        "service_date", "operator", "route", F.col("uts_depot").alias("depot_code"),
+        F.col("actual_po_ts").alias("po"), F.col("actual_pi_ts").alias("pi"))
+    files = judged.select(F.col("source_file").alias("path"))
+    loads.write_rows(shifts, f"{out}/shifts", load, by=["service_date"])
+    loads.write_rows(judged.where("reason IS NOT NULL"), f"{out}/rejected", load)
+    for name in ("shifts", "rejected"):
+        loads.finish_load(files, f"{out}/{name}", load)
+    return judged.select("roster_row_id", "roster_file", "service_date", "reason")
+
+
 # Reference statements (DuckDB, input tables registered as views) of what two roster queries return.
 ROSTER_SCAN_SQL = """
 SELECT roster_row_id, CAST(regexp_extract(roster_file, '^roster_([0-9]{4}-[0-9]{2}-[0-9]{2})[.]csv$', 1) AS DATE)

@@ -50,12 +50,16 @@ def split_extra_days(catalog: DataFrame, day: str) -> DataFrame:
                           F.coalesce(F.col("log_date") == F.to_date(F.lit(day)), F.lit(False)).alias("is_day"))
 
 
+def fleet_number(text: F.Column) -> F.Column:
+    """A fleet list's bus number as an integer, spaces around it removed; null when it is none."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("bigint"))
+
+
 def fleet_scan(fleet_lists: DataFrame, lists: list[str] | None = None) -> DataFrame:
     """Distinct integer bus numbers of the chosen lists, with the number of lists naming each."""
     chosen = fleet_lists if lists is None else fleet_lists.where(F.col("list_file").isin(lists))
-    text = F.trim(F.col("bus_number"))
-    bus = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
-    return (chosen.select(bus.alias("bus_id"), "list_file").where("bus_id IS NOT NULL")
+    return (chosen.select(fleet_number(F.col("bus_number")).alias("bus_id"), "list_file").where("bus_id IS NOT NULL")
             .groupBy("bus_id").agg(F.countDistinct("list_file").alias("depot_count")))
 
 

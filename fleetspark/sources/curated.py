@@ -79,6 +79,26 @@ def curated_scan(files: DataFrame, prefix: str | None = None, keep_backup: bool
     return df.select(*cols, "source_path", *extra)
 
 
+def export_name(path: Column) -> Column:
+    """What the versions of one export share: the path below ``curated/<run>/``.
+
+    A path with fewer than two slashes is an export of its own.
+    """
+    below = F.regexp_extract(path, r"(?s)^[^/]*/[^/]*/(.*)\z", 1)
+    return F.when(path.rlike(r"^[^/]*/[^/]*/"), F.concat(F.lit("run:"), below)).otherwise(F.concat(F.lit("own:"), path))
+
+
+def latest_paths(files: DataFrame) -> DataFrame:
+    """Per export its newest version: ``export, modified_at, path``; ties go to the greatest path."""
+    return (files.groupBy(export_name(F.col("path")).alias("export"))
+            .agg(F.max(F.struct("modified_at", "path")).alias("__newest")).select("export", "__newest.*"))
+
+
+def newest_versions(files: DataFrame) -> DataFrame:
+    """The files that are the newest version of their export."""
+    return files.join(latest_paths(files).select("path"), "path", "left_semi")
+
+
 def file_shapes(files: DataFrame, prefix: str | None = None) -> DataFrame:
     """``path, row_count, column_count`` per file (data lines; header fields)."""
     return with_lines(choose(files, prefix)).select(

@@ -142,6 +142,18 @@ def write_audit_reports(findings: DataFrame, folder: str) -> None:
      .write.mode("overwrite").partitionBy("audit").options(**REPORT_CSV).csv(folder))
 
 
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` that occur in ``df``; all others stay.  ``df`` may read the table."""
+    spark = df.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def table_append(df: DataFrame, table: str, jdbc_url: str | None = None, properties: dict | None = None,
                  batch_size: int = 10_000) -> int:
     """Append rows to a SQL table, creating it from the DataFrame's schema if absent; returns the count.
