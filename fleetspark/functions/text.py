@@ -6,20 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: UTF-16LE bytes as characters: whole characters, then perhaps one half of a surrogate pair standing alone.
+UTF16_HALF = r"(?s)\G((?:.[^\xD8-\xDF])*+(?:.[\xD8-\xDB].[\xDC-\xDF])*+)(?:.[\xD8-\xDF])?"
+
+
 def decode_log_bytes(content: Column) -> Column:
     """Decode a log file's bytes.
 
     Content that starts with the bytes FF FE is UTF-16 little-endian after
     those two bytes; anything else is UTF-8 with each invalid byte sequence
-    replaced by U+FFFD.  A UTF-16 character that the end of the file cuts in
-    two is left out.
+    replaced by U+FFFD.  Half a UTF-16 character, at the end of a file that
+    was cut off or inside it, is left out.
     """
-    whole = F.octet_length(content) - F.octet_length(content) % 2
-    half_pair = F.hex(F.substring(content, whole, F.lit(1))).rlike("^D[89AB]")
-    whole = whole - F.when(half_pair, 2).otherwise(0)
+    even = F.octet_length(content) - F.octet_length(content) % 2
+    units = F.decode(F.substring(content, F.lit(3), even - 2), "ISO-8859-1")
+    whole = F.encode(F.regexp_replace(units, UTF16_HALF, "$1"), "ISO-8859-1")
     utf16 = F.hex(F.substring(content, 1, 2)) == F.lit("FFFE")
-    return (F.when(utf16, F.decode(F.substring(content, F.lit(3), whole - 2), "UTF-16LE"))
-            .otherwise(F.make_valid_utf8(content.cast("string"))))
+    return F.when(utf16, F.decode(whole, "UTF-16LE")).otherwise(F.make_valid_utf8(content.cast("string")))
 
 
 def pipe_count(line: Column) -> Column:

@@ -44,3 +44,15 @@ def test_report_files_read_back_exactly(spark, scratch):
     values = ["  spaces  ", 'a "quoted\\" back\\slash', "x,y"]
     spark.createDataFrame([(v,) for v in values], "line string").coalesce(1).write.options(**REPORT_CSV).csv(f"{scratch}/r")
     assert sorted(r.line for r in spark.read.options(**REPORT_CSV).csv(f"{scratch}/r").collect()) == sorted(values)
+
+
+def test_half_characters_inside_utf16_files_are_left_out(spark):
+    def half(code):
+        return code.to_bytes(2, "little")
+
+    text = "aØ|\U0001f68c\U0001f68d ا\n" * 50_000
+    whole = text.encode("utf-16-le")
+    damaged = half(0xDC00) + whole + half(0xD83D) + "b".encode("utf-16-le") + half(0xDE8C) * 2 + whole + half(0xD83D)
+    rows = spark.createDataFrame([(b"\xff\xfe" + whole, text), (b"\xff\xfe" + damaged + b"x", text + "b" + text),
+                                  (b"\xff\xfe", "")], "content binary, expected string")
+    assert rows.where(decode_log_bytes(F.col("content")) == F.col("expected")).count() == 3
