@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Runs of three words that are rare in the corpus seed the search: each item
-keeps the rarer half of its runs, so an item is found however often it was
-copied.  Where a document holds a seed, the words around it are aligned with
-the whole item (Smith-Waterman), and the alignment score decides.
+A copy counts if its alignment with the whole item (Smith-Waterman) scores high
+enough.  Such an alignment has few edits, so it must hold many of the item's
+word pairs close together.  Only places where a text does are aligned; this
+passes over no copy, however its edits are spread.
 
 Items are few and documents many: the items go to the documents in blocks of
 bounded size, and no document text is shuffled.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,20 @@ from pyspark.sql import functions as F
 from fleetspark.llm.words import ngram_hashes, word_hasher
 from fleetspark.tables import read_table
 
-SEED_WORDS = 3
 MIN_SCORE = 0.5
 ITEMS_PER_PASS = 20_000
+#: Word pairs of a text that are looked up at once.
+BLOCK = 1 << 12
+
+
+@dataclass(frozen=True)
+class ItemIndex:
+    """Items as word hashes, the score each must reach, and which items (``item_of``) hold each of the sorted ``pairs``."""
+
+    tokens: list[np.ndarray]
+    goals: np.ndarray
+    pairs: np.ndarray
+    item_of: np.ndarray
 
 
 def alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -52,52 +64,51 @@ def windows(places: np.ndarray, width: int, length: int) -> list[tuple[int, int]
             for a, b in zip(places[np.r_[0, breaks + 1]], places[np.r_[breaks, len(places) - 1]])]
 
 
-def rare_seeds(docs: DataFrame, tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Word runs that identify the items, as sorted hashes with the item each belongs to.
+def index_items(tokens: list[np.ndarray], min_score: float) -> ItemIndex:
+    """Index items of at least two words by all their word pairs.  One matching word is never enough."""
+    pairs = [np.unique(ngram_hashes(t, 2)) for t in tokens]
+    item_of = np.repeat(np.arange(len(tokens)), [len(p) for p in pairs])
+    pairs = np.concatenate(pairs)
+    order = np.argsort(pairs, kind="stable")
+    goals = np.array([len(t) if len(t) == 2 else max(2, math.ceil(min_score * len(t))) for t in tokens])
+    return ItemIndex(tokens, goals, pairs[order], item_of[order])
+
+
+def likely_places(words: np.ndarray, index: ItemIndex) -> dict[int, np.ndarray]:
+    """For each item that the text may hold, the places where enough of its word pairs begin to follow.
 
-    One pass counts the documents that hold each run; per item the rarer half is kept.
+    An alignment of score ``s`` with ``e`` edits matches ``s + e`` words in at
+    most ``e + 1`` runs, so it holds at least ``s - 1`` pairs, within no more
+    than ``2 * len(item) - s`` words of the text.
     """
-    runs = [np.unique(ngram_hashes(t, SEED_WORDS)) for t in tokens]
-    seeds = np.unique(np.concatenate(runs))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashed, total = word_hasher(), np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                found = ngram_hashes(hashed(text), SEED_WORDS)
-                at = np.minimum(np.searchsorted(seeds, found), len(seeds) - 1)
-                total[np.unique(at[seeds[at] == found])] += 1
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": at, "docs": total[at]})
-
-    frequency = np.zeros(len(seeds), np.int64)
-    for seed, n in docs.select("text").mapInPandas(count, "seed long, docs long").groupBy("seed").sum("docs").collect():
-        frequency[seed] = n
-    kept = []
-    for number, own in enumerate(runs):
-        at = np.searchsorted(seeds, own)
-        kept += [(seed, number) for seed in at[np.argsort(frequency[at], kind="stable")][:math.ceil(len(at) / 2)]]
-    kept = np.array(sorted(kept), np.int64)
-    return seeds[kept[:, 0]], kept[:, 1]
-
-
-def items_in(text: str | None, hashed, seed_of: np.ndarray, item_of: np.ndarray, tokens: list[np.ndarray],
-             min_score: float) -> list[tuple[int, float, int]]:
+    sizes = np.array([len(t) for t in index.tokens])
+    needed, reach = index.goals - 1, np.maximum(2 * sizes - index.goals - 2, 0)
+    found, results = ngram_hashes(words, 2), {}
+    for at in range(0, len(found), BLOCK):
+        part = found[at:at + BLOCK + int(reach.max())]
+        low, high = np.searchsorted(index.pairs, part), np.searchsorted(index.pairs, part, side="right")
+        count = high - low
+        place = np.repeat(np.arange(len(part)), count)
+        item = index.item_of[np.arange(len(place)) + np.repeat(low - np.cumsum(count) + count, count)]
+        order = np.argsort(item, kind="stable")
+        place, item = place[order], item[order]
+        last = np.arange(len(item)) + needed[item] - 1
+        inside = np.minimum(last, len(item) - 1)
+        likely = (last < len(item)) & (item[inside] == item) & (place[inside] - place <= reach[item])
+        for number in np.unique(item[likely]):
+            results.setdefault(int(number), []).append(place[likely & (item == number)] + at)
+    return {number: np.concatenate(places) for number, places in results.items()}
+
+
+def items_in(text: str | None, hashed, index: ItemIndex) -> list[tuple[int, float, int]]:
     """Number, score and end word of each item found in one text."""
-    words = hashed(text)
-    found = ngram_hashes(words, SEED_WORDS)
-    low, high = np.searchsorted(seed_of, found), np.searchsorted(seed_of, found, side="right")
-    hits: dict[int, list[int]] = {}
-    for place in np.flatnonzero(high > low):
-        for item in item_of[low[place]:high[place]]:
-            hits.setdefault(int(item), []).append(place)
-    results = []
-    for item, places in hits.items():
-        goal, best = tokens[item], (0, 0)
-        for start, end in windows(np.array(places), 2 * len(goal), len(words)):
+    words, results = hashed(text), []
+    for item, places in likely_places(words, index).items():
+        goal, best = index.tokens[item], (0, 0)
+        for start, end in windows(places, 2 * len(goal), len(words)):
             score, last = alignment(goal, words[start:end])
             best = max(best, (score, start + last))
-        if best[0] >= min_score * len(goal):
+        if best[0] >= index.goals[item]:
             results.append((item, best[0] / len(goal), best[1]))
     return results
 
@@ -116,21 +127,20 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN
     passes, hashes, columns = max(1, math.ceil(wanted.count() / items_per_pass)), word_hasher(), []
     for number in range(passes):
         block = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        items = [(item_id, tokens) for item_id, text in block if len(tokens := hashes(text)) >= SEED_WORDS]
+        items = [(item_id, tokens) for item_id, text in block if len(tokens := hashes(text)) >= 3]
         if items:
-            tokens = [t for _, t in items]
-            shared = docs.sparkSession.sparkContext.broadcast((*rare_seeds(docs, tokens), tokens))
-            columns.append(_search(shared, [i for i, _ in items], min_score, kind)(F.col("text")))
+            shared = docs.sparkSession.sparkContext.broadcast(index_items([t for _, t in items], min_score))
+            columns.append(_search(shared, [i for i, _ in items], kind)(F.col("text")))
     return F.concat(F.array().cast(kind), *columns)
 
 
-def _search(shared, names: list, min_score: float, kind: str):
+def _search(shared, names: list, kind: str):
     @F.pandas_udf(kind)
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashed = word_hasher()
         for batch in texts:
             yield pd.Series([[{"item_id": names[i], "score": score, "end_word": end}
-                              for i, score, end in items_in(text, hashed, *shared.value, min_score)] for text in batch])
+                              for i, score, end in items_in(text, hashed, shared.value)] for text in batch])
 
     return search
 

@@ -209,6 +209,21 @@ def test_copied_and_edited_benchmark_items_are_found(spark, docs, no_docs):
     assert decontamination.benchmark_matches(more, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("step", [3, 4, 6])
+def test_a_copy_with_edits_all_over_is_found(spark, step):
+    # Invented item; one word in ``step`` is changed or added, and common words surround the copies.
+    rng = random.Random(step)
+    item = words(rng, 40).split()
+    changed = ["changed" if i % 6 == 2 else w for i, w in enumerate(item)]
+    added = [w for i, v in enumerate(item) for w in ([v, "added"] if i % step == 1 else [v])]
+    others = [(i, " ".join(rng.sample(item, 40))) for i in range(10, 30)]
+    rows = [(0, f"{words(rng, 90)} {' '.join(changed)}"), (1, f"{' '.join(added)} {words(rng, 40000)}"), *others]
+    got = {r.doc_id: r.score for r in decontamination.benchmark_matches(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")).collect()}
+    assert got == {0: pytest.approx(26 / 40), 1: pytest.approx((40 - len(range(1, 40, step))) / 40)}
+
+
 def test_personal_data_spans(spark, no_docs):
     # Invented addresses and numbers, made up for this test.
     rows = [(0, "é a.b@mail.example.org, 10.0.0.255 10.0.0.256, 4111 1111 1111 1111"), (1, "+1 (555) 010-9999, 4111111111111112"),
