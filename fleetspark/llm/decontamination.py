@@ -65,12 +65,15 @@ def windows(places: np.ndarray, width: int, length: int) -> list[tuple[int, int]
 
 
 def index_items(tokens: list[np.ndarray], min_score: float) -> ItemIndex:
-    """Index items of at least two words by all their word pairs.  One matching word is never enough."""
-    pairs = [np.unique(ngram_hashes(t, 2)) for t in tokens]
+    """Index items by all their word pairs, and those of one word by that word.
+
+    Items of one or two words must be matched whole; in longer ones a single word is never enough.
+    """
+    pairs = [np.unique(ngram_hashes(t, min(2, len(t)))) for t in tokens]
     item_of = np.repeat(np.arange(len(tokens)), [len(p) for p in pairs])
     pairs = np.concatenate(pairs)
     order = np.argsort(pairs, kind="stable")
-    goals = np.array([len(t) if len(t) == 2 else max(2, math.ceil(min_score * len(t))) for t in tokens])
+    goals = np.array([len(t) if len(t) <= 2 else max(2, math.ceil(min_score * len(t))) for t in tokens])
     return ItemIndex(tokens, goals, pairs[order], item_of[order])
 
 
@@ -82,8 +85,15 @@ def likely_places(words: np.ndarray, index: ItemIndex) -> dict[int, np.ndarray]:
     than ``2 * len(item) - s`` words of the text.
     """
     sizes = np.array([len(t) for t in index.tokens])
-    needed, reach = index.goals - 1, np.maximum(2 * sizes - index.goals - 2, 0)
-    found, results = ngram_hashes(words, 2), {}
+    needed, reach = np.maximum(index.goals - 1, 1), np.maximum(2 * sizes - index.goals - 2, 0)
+    results: dict[int, list[np.ndarray]] = {}
+    for size in {min(2, n) for n in sizes}:
+        _look_up(ngram_hashes(words, size), index, needed, reach, results)
+    return {number: np.concatenate(places) for number, places in results.items()}
+
+
+def _look_up(found: np.ndarray, index: ItemIndex, needed: np.ndarray, reach: np.ndarray, results: dict) -> None:
+    """Add the places among ``found`` from where ``needed`` hashes of an item follow within ``reach``."""
     for at in range(0, len(found), BLOCK):
         part = found[at:at + BLOCK + int(reach.max())]
         low, high = np.searchsorted(index.pairs, part), np.searchsorted(index.pairs, part, side="right")
@@ -97,7 +107,6 @@ def likely_places(words: np.ndarray, index: ItemIndex) -> dict[int, np.ndarray]:
         likely = (last < len(item)) & (item[inside] == item) & (place[inside] - place <= reach[item])
         for number in np.unique(item[likely]):
             results.setdefault(int(number), []).append(place[likely & (item == number)] + at)
-    return {number: np.concatenate(places) for number, places in results.items()}
 
 
 def items_in(text: str | None, hashed, index: ItemIndex) -> list[tuple[int, float, int]]:
@@ -119,15 +128,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN
 
     ``score`` is the alignment score over the item's words (1: a whole exact
     copy) and ``end_word`` the number of text words up to the end of the best
-    match.  Repeated items are searched once.  Items of fewer than three words
-    and null texts are never found.
+    match.  Repeated items are searched once.  Items of one or two words
+    are found as exact copies only, items without words and null texts never.
     """
     kind = f"array<struct<item_id:{dict(benchmark.dtypes)['item_id']},score:double,end_word:bigint>>"
     wanted = benchmark.select("item_id", "text").where("text is not null").distinct()
     passes, hashes, columns = max(1, math.ceil(wanted.count() / items_per_pass)), word_hasher(), []
     for number in range(passes):
         block = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        items = [(item_id, tokens) for item_id, text in block if len(tokens := hashes(text)) >= 3]
+        items = [(item_id, tokens) for item_id, text in block if len(tokens := hashes(text))]
         if items:
             shared = docs.sparkSession.sparkContext.broadcast(index_items([t for _, t in items], min_score))
             columns.append(_search(shared, [i for i, _ in items], kind)(F.col("text")))

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 
 BLOCK = 1 << 20
 FACTOR = 0x9E3779B97F4A7C15
 MIXER = np.uint64(0xD6E8FEB86659FD93)
+#: Code points (ends included) of scripts written without spaces between words: Thai and Lao, Myanmar, Khmer, Tai,
+#: Javanese, Chinese and Japanese.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x3005, 0x312F),
+            (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA980, 0xA9FF), (0xAA60, 0xAADF),
+            (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x16FE0, 0x18DFF), (0x1AFF0, 0x1B2FF), (0x20000, 0x3FFFF))
+JOINERS = "\u00ad\u200c\u200d"
 
 
 def _powers(factor: int, count: int) -> np.ndarray:
@@ -18,32 +27,48 @@ def _powers(factor: int, count: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """For every code point: 0 between words, 1 part of a word, 2 a word of its own."""
+    kinds = np.array([category(chr(c))[0] in "LMN" for c in range(sys.maxunicode + 1)], np.uint8)
+    kinds[[ord(c) for c in JOINERS]] = 1
+    for first, last in UNSPACED:
+        kinds[first:last + 1] *= 2
+    return kinds
+
+
 def word_hasher():
     """A function from text to the ``uint64`` hashes of its words, in order.
 
-    Words are maximal runs of ASCII letters and digits and of any non-ASCII
-    characters, compared in lower case.  Texts of any length are hashed in
-    blocks of about a megabyte; a word longer than a block is cut there.
+    Words are maximal runs of letters, marks and digits, compared in lower
+    case.  In scripts without spaces each character is a word.  Texts of any
+    length are hashed in blocks of about a million characters; a word longer
+    than a block is cut there.
     """
     up, down = _powers(FACTOR, BLOCK + 1), _powers(pow(FACTOR, -1, 1 << 64), BLOCK + 1)
-    is_word = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
+    kinds = character_kinds()
 
     def blocks(raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at = 0
         while at < len(raw):
             part = raw[at:at + BLOCK]
-            inside = is_word[part]
-            if at + BLOCK < len(raw) and inside[-1] and not inside.all():
-                inside = inside[:len(part) - int(np.argmin(inside[::-1]))]
-                part = part[:len(inside)]
-            yield part, inside
+            kind = kinds[part]
+            if at + BLOCK < len(raw) and kind[-1] == 1 and (kind != 1).any():
+                kind = kind[:len(part) - int(np.argmax(kind[::-1] != 1))]
+                part = part[:len(kind)]
+            yield part, kind
             at += len(part)
 
     def hashes(text: str | None) -> np.ndarray:
-        found = []
-        for part, inside in blocks(np.frombuffer((text or "").lower().encode(), np.uint8)):
-            edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-            starts, ends = edges[::2], edges[1::2]
+        found, text = [], (text or "").lower()
+        raw = np.frombuffer(text.encode(), np.uint8) if text.isascii() else np.frombuffer(text.encode("utf-32-le"), "<u4")
+        for part, kind in blocks(raw):
+            edge = np.diff(kind > 0, prepend=False, append=False)
+            alone = np.append(kind == 2, False)
+            inner = alone | np.append(False, alone[:-1])
+            word = np.append(kind > 0, False)
+            starts = np.flatnonzero(word & (edge | inner))
+            ends = np.flatnonzero(np.append(False, word[:-1]) & (edge | inner))
             total = np.zeros(len(part) + 1, np.uint64)
             np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:len(part)], out=total[1:])
             value = (total[ends] - total[starts]) * down[starts]

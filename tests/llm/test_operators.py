@@ -224,6 +224,16 @@ def test_a_copy_with_edits_all_over_is_found(spark, step):
     assert got == {0: pytest.approx(26 / 40), 1: pytest.approx((40 - len(range(1, 40, step))) / 40)}
 
 
+def test_items_without_spaces_and_short_items_are_found(spark):
+    # Invented sentences and answers.
+    items = [(0, "今天天气很好，我们去公园散步。"), (1, "วันนี้อากาศดีมาก"), (2, "Zebra"), (3, "blue whale"), (4, "“Élan” vital – déjà vu"), (5, "?!")]
+    rows = [(0, "他说：今天天气很好！我们去公园散步吧"), (1, "ก วันนี้อากาศดีมาก ข"), (2, "a zebra, a blue-whale"), (3, "élan vital déjà vu"),
+            (4, "blue zebras, grey whale?!"), (5, "明天")]
+    got = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in got} == {(0, 0, 1), (1, 1, 1), (2, 2, 1), (2, 3, 1), (3, 4, 1)}
+
+
 def test_personal_data_spans(spark, no_docs):
     # Invented addresses and numbers, made up for this test.
     rows = [(0, "é a.b@mail.example.org, 10.0.0.255 10.0.0.256, 4111 1111 1111 1111"), (1, "+1 (555) 010-9999, 4111111111111112"),
