@@ -1,17 +1,22 @@
 """Scoring documents by how well each word follows from the words on both sides of it.
 
-A small network sees two words before and two after a gap and predicts the
-class of the missing word.  The most frequent words are classes of their own,
-the others share classes of like frequency; within a class a word has its
-share of the corpus.  The summed conditional log-probabilities are a document's
+A word is predicted in two steps, both from what stands around it.  A small
+network sees two words before and two after a gap and predicts the class of the
+missing word.  The most frequent words are classes of their own, the others are
+dealt to groups.  Within its group, a word is as likely as it is in the corpus
+as a whole, after such a word as stands before it, and before such a word as
+follows, in equal parts.  The summed log-probabilities are a document's
 pseudo-likelihood: low values mark garbled or foreign text.
 
-Word counts and training cover all documents.  Every task trains a copy of the
-network on its own rows, and the copies are averaged by the words they saw.
+Counts and training cover all words of all documents.  Grouped words meet in
+the cluster by word, packed into blocks, so no task holds the vocabulary.  Every
+task trains a copy of the network on its own rows, and the copies are averaged
+by the words they saw.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,49 +25,121 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm.storage import checkpointed
 from fleetspark.llm.words import word_hasher
 from fleetspark.tables import read_table
 
-SLOTS = 1 << 16
 CLASSES = 64
 OWN_CLASS = 48
+GROUPS = CLASSES - OWN_CLASS
+#: Kinds of direct neighbours: the words with a class of their own, 4096 groups of others, and the end of the text.
+NEIGHBOURS = OWN_CLASS + 4096 + 1
 SIDE = 2
 HIDDEN = 32
 ROUNDS = 2
 BATCH = 4096
 RATE = 0.02
+#: Words that are packed together, and that meet in one block.
+PACKED_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
 class WordScorer:
-    """``classes[slot]`` and ``shares[slot]`` (log share within the class) of hashed words, and network ``weights``."""
+    """The sorted ``frequent`` words, network ``weights``, and for the two sides how often each group has each neighbour."""
 
-    classes: np.ndarray
-    shares: np.ndarray
+    frequent: np.ndarray
     weights: np.ndarray
+    beside: np.ndarray
 
 
-def hashed_words(docs: DataFrame) -> DataFrame:
-    """``doc_id, words``: each text's words as 16-bit hashes, packed into binary."""
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """The sorted hashes of the most frequent words, from a count of every word of the corpus."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = word_hasher()
-        for batch in batches:
-            batch["words"] = [(hashes(t) >> np.uint64(48)).astype("<u2").tobytes() for t in batch.pop("text")]
-            yield batch
+        for frame in frames:
+            found, n = np.unique(np.concatenate([hashes(t) for t in frame["text"]]), return_counts=True)
+            yield pd.DataFrame({"word": found.view(np.int64), "n": n})
+
+    counts = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "word").limit(OWN_CLASS).collect()
+    return np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
+
+
+def classes_of(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The class of each word: its place among the frequent ones, or else its group."""
+    groups = OWN_CLASS + (words % np.uint64(GROUPS)).astype(np.int64)
+    if not len(frequent):
+        return groups
+    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+    return np.where(frequent[at] == words, at, groups)
+
+
+def grouped_words(frames: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Words that share a class, with the kinds of neighbour before and after and their document's ``key``, many at once."""
+    hashes, held, size = word_hasher(), [], 0
+    for frame in frames:
+        for key, text in zip(frame["key"], frame["text"]):
+            words = hashes(text)
+            classes = classes_of(words, frequent)
+            kinds = np.where(classes < OWN_CLASS, classes, OWN_CLASS + (words >> np.uint64(52)).astype(np.int64))
+            kinds = np.concatenate([[NEIGHBOURS - 1], kinds, [NEIGHBOURS - 1]]).astype(np.uint16)
+            at = np.flatnonzero(classes >= OWN_CLASS)
+            held.append((words[at], kinds[at], kinds[at + 2], np.full(len(at), key, np.int64)))
+            size += len(at)
+            if size >= PACKED_WORDS:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def neighbour_counts(keyed: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """``[side, group, neighbour]``: how often words of a group stand beside a kind of neighbour."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(2 * GROUPS * NEIGHBOURS, np.int64)
+        for words, before, after, _ in grouped_words(frames, frequent):
+            cell = (words % np.uint64(GROUPS)).astype(np.int64) * NEIGHBOURS
+            total += np.bincount(np.concatenate([cell + before, cell + after + GROUPS * NEIGHBOURS]), minlength=len(total))
+        yield pd.DataFrame({"cell": np.flatnonzero(total), "n": total[total > 0]})
+
+    beside = np.zeros(2 * GROUPS * NEIGHBOURS)
+    for cell, n in keyed.mapInPandas(count, "cell int, n long").groupBy("cell").sum("n").collect():
+        beside[cell] = n
+    return beside.reshape(2, GROUPS, NEIGHBOURS)
 
-    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, words binary")
 
+def score_in_groups(keyed: DataFrame, scorer: WordScorer) -> DataFrame:
+    """``key, word_part``: the mean log-probability, within their groups, of the grouped words of each text.
 
-def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes and log shares from the corpus count of every slot; unseen slots count as half a word."""
-    order, counts = np.argsort(-counts, kind="stable"), np.maximum(counts, 0.5)
-    classes = np.empty(SLOTS, np.int64)
-    classes[order[:OWN_CLASS]] = np.arange(OWN_CLASS)
-    rest = order[OWN_CLASS:]
-    reached = np.cumsum(counts[rest]) / counts[rest].sum()
-    classes[rest] = OWN_CLASS + np.minimum((reached * (CLASSES - OWN_CLASS)).astype(np.int64), CLASSES - OWN_CLASS - 1)
-    return classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes])
+    The place that is scored does not count as evidence for its own neighbours.
+    """
+    shared = keyed.sparkSession.sparkContext.broadcast((scorer.frequent, scorer.beside))
+    blocks = max(1, math.ceil(scorer.beside[0].sum() / BLOCK_WORDS))
+
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for columns in grouped_words(frames, shared.value[0]):
+            block = (columns[0] // np.uint64(GROUPS) % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(block, kind="stable")
+            found, starts = np.unique(block[order], return_index=True)
+            parts = [np.split(c[order], starts[1:]) for c in columns]
+            yield pd.DataFrame({"block": found} | {n: [x.tobytes() for x in p] for n, p in zip(
+                ("words", "before", "after", "keys"), parts)})
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        words, before, after, keys = (np.frombuffer(b"".join(rows[n]), kind) for n, kind in (
+            ("words", np.uint64), ("before", np.uint16), ("after", np.uint16), ("keys", np.int64)))
+        beside, group = shared.value[1], (words % np.uint64(GROUPS)).astype(np.int64)
+        _, word, n = np.unique(words, return_inverse=True, return_counts=True)
+        likely = n[word] / beside[0].sum(1)[group]
+        for side, kind in enumerate((before, after)):
+            _, pair, n = np.unique(word * NEIGHBOURS + kind, return_inverse=True, return_counts=True)
+            likely += (n[pair] - 1) / np.maximum(beside[side][group, kind] - 1, 1)
+        keys, row, n = np.unique(keys, return_inverse=True, return_counts=True)
+        return pd.DataFrame({"key": keys, "total": np.bincount(row, np.log(likely / 3)), "n": n})
+
+    sent = keyed.mapInPandas(send, "block long, words binary, before binary, after binary, keys binary")
+    return (sent.groupBy("block").applyInPandas(meet, "key long, total double, n long")
+            .groupBy("key").agg((F.sum("total") / F.sum("n")).alias("word_part")))
 
 
 def layers(weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -110,12 +187,12 @@ def train_step(weights: np.ndarray, squares: np.ndarray, around: np.ndarray, tar
     weights -= RATE * gradient / (np.sqrt(squares) + 1e-8)
 
 
-def batches_of(frames: Iterator[pd.DataFrame], classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def batches_of(frames: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Contexts and targets of about ``BATCH`` words each, documents of any length cut or joined."""
-    held, size = [], 0
+    hashes, held, size = word_hasher(), [], 0
     for frame in frames:
-        for words in frame["words"]:
-            own = classes[np.frombuffer(words, "<u2")]
+        for text in frame["text"]:
+            own = classes_of(hashes(text), frequent)
             around = contexts(own)
             for at in range(0, len(own), BATCH):
                 held.append((around[:, at:at + BATCH], own[at:at + BATCH]))
@@ -127,72 +204,61 @@ def batches_of(frames: Iterator[pd.DataFrame], classes: np.ndarray) -> Iterator[
         yield np.concatenate([h[0] for h in held], 1), np.concatenate([h[1] for h in held])
 
 
-def fit_scorer(words: DataFrame) -> WordScorer:
-    """Count and train on all rows of :func:`hashed_words`, each row once, in ``ROUNDS`` rounds."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(SLOTS, np.int64)
-        for frame in frames:
-            for packed in frame["words"]:
-                slots, n = np.unique(np.frombuffer(packed, "<u2"), return_counts=True)
-                total[slots] += n
-        yield pd.DataFrame({"slot": np.flatnonzero(total), "n": total[total > 0]})
-
-    counts = np.zeros(SLOTS)
-    for slot, n in words.select("words").mapInPandas(count, "slot int, n long").groupBy("slot").sum("n").collect():
-        counts[slot] = n
-    classes, shares = word_classes(counts)
-    weights = first_weights()
+def with_key(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, key``: equal rows have equal keys."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+
+
+def fit_scorer(docs: DataFrame) -> WordScorer:
+    """Count and train on all texts of ``docs(doc_id, text, ...)``, each row once, in ``ROUNDS`` rounds."""
+    frequent, weights = frequent_words(docs), first_weights()
     for number in range(ROUNDS):
-        shared = words.sparkSession.sparkContext.broadcast((classes, weights))
+        shared = docs.sparkSession.sparkContext.broadcast((frequent, weights))
 
         def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            classes, own = shared.value[0], shared.value[1].copy()
+            frequent, own = shared.value[0], shared.value[1].copy()
             seen, squares = 0, np.zeros_like(own)
-            for around, target in batches_of(frames, classes):
+            for around, target in batches_of(frames, frequent):
                 train_step(own, squares, around, target)
                 seen += len(target)
             if seen:
                 yield pd.DataFrame({"place": np.arange(-1, len(own)),
                                     "value": np.append(1.0, own.astype(np.float64)) * seen})
 
-        rows = words.where(F.pmod(F.xxhash64("words"), F.lit(ROUNDS)) == number).select("words")
+        rows = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number).select("text")
         total = dict(rows.mapInPandas(train, "place int, value double").groupBy("place").sum("value").collect())
         if total:
             weights = np.array([total[i] / total[-1] for i in range(len(weights))], np.float32)
-    return WordScorer(classes, shares, weights)
+    return WordScorer(frequent, weights, neighbour_counts(with_key(docs).select("key", "text"), frequent))
 
 
-def score_words(words: DataFrame, scorer: WordScorer) -> DataFrame:
-    """``doc_id, words, log_likelihood, per_word`` for each row of :func:`hashed_words`.
+def score_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, words, log_likelihood, per_word`` for each row of ``docs(doc_id, text, ...)``, trained on all of them.
 
-    A text without words has a likelihood of 0 and no ``per_word`` value.
+    A text without words, or a null one, has a likelihood of 0 and no ``per_word`` value.
     """
-    shared = words.sparkSession.sparkContext.broadcast((scorer.classes, scorer.shares, scorer.weights))
+    scorer, keyed = fit_scorer(docs), with_key(docs)
+    shared = docs.sparkSession.sparkContext.broadcast((scorer.frequent, scorer.weights))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, shares, weights = shared.value
+        hashes, (frequent, weights) = word_hasher(), shared.value
         for frame in frames:
-            totals, sizes = np.zeros(len(frame)), np.zeros(len(frame), np.int64)
-            for row, packed in enumerate(frame["words"]):
-                slots = np.frombuffer(packed, "<u2")
-                own = classes[slots]
-                around, sizes[row] = contexts(own), len(slots)
+            totals, sizes, grouped = np.zeros(len(frame)), np.zeros(len(frame), np.int64), np.zeros(len(frame), np.int64)
+            for row, text in enumerate(frame["text"]):
+                own = classes_of(hashes(text), frequent)
+                around, sizes[row], grouped[row] = contexts(own), len(own), (own >= OWN_CLASS).sum()
                 for at in range(0, len(own), BATCH):
                     target = own[at:at + BATCH]
                     logs = predict(weights, around[:, at:at + BATCH])[1]
                     totals[row] += logs[np.arange(len(target)), target].sum(dtype=np.float64)
-                totals[row] += shares[slots].sum()
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "words": sizes, "log_likelihood": totals})
-
-    schema = f"doc_id {dict(words.dtypes)['doc_id']}, words long, log_likelihood double"
-    return words.mapInPandas(score, schema).withColumn(
-        "per_word", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words")))
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
-    """Train on all texts of ``docs(doc_id, text, ...)`` and score each of them; null texts have no words."""
-    words = checkpointed(hashed_words(docs))
-    return score_words(words, fit_scorer(words))
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "key": frame["key"], "words": sizes, "grouped": grouped,
+                                "class_part": totals})
+
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, key long, words long, grouped long, class_part double"
+    whole = F.col("class_part") + F.coalesce(F.col("grouped") * F.col("word_part"), F.lit(0.0))
+    return (keyed.mapInPandas(score, schema).join(score_in_groups(keyed.select("key", "text"), scorer), "key", "left")
+            .select("doc_id", "words", whole.alias("log_likelihood"))
+            .withColumn("per_word", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words"))))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

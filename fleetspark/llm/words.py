@@ -63,12 +63,12 @@ def word_hasher():
         found, text = [], (text or "").lower()
         raw = np.frombuffer(text.encode(), np.uint8) if text.isascii() else np.frombuffer(text.encode("utf-32-le"), "<u4")
         for part, kind in blocks(raw):
-            edge = np.diff(kind > 0, prepend=False, append=False)
-            alone = np.append(kind == 2, False)
-            inner = alone | np.append(False, alone[:-1])
-            word = np.append(kind > 0, False)
-            starts = np.flatnonzero(word & (edge | inner))
-            ends = np.flatnonzero(np.append(False, word[:-1]) & (edge | inner))
+            edges = np.flatnonzero(np.diff(kind > 0, prepend=False, append=False))
+            starts, ends = edges[::2], edges[1::2]
+            if len(alone := np.flatnonzero(kind == 2)):
+                cuts = np.union1d(alone, alone + 1)
+                starts = np.union1d(starts, cuts[np.append(kind, 0)[cuts] > 0])
+                ends = np.union1d(ends, cuts[np.append(0, kind)[cuts] > 0])
             total = np.zeros(len(part) + 1, np.uint64)
             np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:len(part)], out=total[1:])
             value = (total[ends] - total[starts]) * down[starts]

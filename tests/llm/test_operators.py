@@ -133,6 +133,17 @@ def test_predictable_texts_score_higher(spark, no_docs):
     assert [got[i].per_word for i in (65, 66)] == [None, None] and scoring.score_documents(no_docs).count() == 0
 
 
+def test_a_word_is_predicted_itself_and_not_only_its_frequency(spark):
+    # Invented words, all equally frequent; each has its fixed neighbours except in the last texts.
+    rng = random.Random(3)
+    ring = [f"{words(rng, 1)}{i}" for i in range(600)]
+    texts = [" ".join(ring[(s * 10 + i) % 600] for i in range(200)) for s in range(60)]
+    texts += [" ".join(rng.sample(ring, 200)) for _ in range(3)]
+    got = {r.doc_id: r.per_word for r in scoring.score_documents(spark.createDataFrame(
+        [*enumerate(texts), (0, texts[0])], "doc_id long, text string")).collect()}
+    assert min(got[i] for i in range(60)) > max(got[i] for i in range(60, 63)) + 2
+
+
 def test_growing_by_a_shard_moves_rows_only_into_it(spark, no_docs):
     rows = spark.range(5000).select("id", F.lit("x").alias("slot"), sharding.shard_for(
         F.col("id"), sharding.THREE_REGIONS).alias("grown"))
