@@ -1,10 +1,13 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers in texts.
 
 Strict patterns with checks (value ranges, check digits, digit counts) give the
-certain spans.  Broad patterns propose more, overlapping spans.  Boosted trees
-learn from format and context which proposals look like certain ones, and a
-threshold for each kind, set on rows the trees have not seen, adds those that
-are almost surely personal data.  Trees are applied as column expressions.
+certain spans.  Broad patterns propose more, overlapping spans that pass the
+same checks.  Boosted trees
+learn from format and context which proposals look like certain ones.  They do
+not see what only the strict patterns ask for, such as the plus sign of a phone
+number, so the same number without it looks alike.  A threshold for each kind,
+set on rows the trees have not seen, adds those that are almost surely personal
+data.  Trees are applied as column expressions.
 """
 
 from __future__ import annotations
@@ -34,11 +37,18 @@ BROAD = {
 NEEDED = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9][.,:][0-9]", "card": r"[0-9](?:[\x20.-]?[0-9]){12}",
           "phone": r"[0-9](?:[\x20().-]{0,3}[0-9]){6}|\+[0-9]"}
 CUES = r"(?i)(?:mail|tel|phone|call|fax|card|visa|pay|ip|host|server)[^A-Za-z0-9]{0,4}$"
+#: Ways of writing that strict patterns ask for or refuse, and the common form in which formats are compared.
+COMMON_FORM = {
+    "email": ((r"\x20?(?:@|[(\[]at[)\]])\x20?", "@"), (r"\x20?(?:\.|[(\[]dot[)\]])\x20?", ".")),
+    "phone": ((r"^\+(?:[0-9]{1,3}(?=[^0-9])[\x20.-]*)?", ""),),
+}
 CONTEXT = 16
 SAMPLE_ROWS = 20_000
 PRECISION = 0.98
 LEAST_ROWS = 50
-FEATURES = ("kind", "length", "digits", "marks", "plus", "bracket", "letter_before", "digit_before", "word_after", "cue")
+#: Where fewer of the proposals that look like certain ones are certain, their looks tell too little.
+LEAST_PART = 0.25
+FEATURES = ("kind", "length", "digits", "marks", "bracket", "letter_before", "digit_before", "word_after", "cue")
 
 
 def luhn(digits: Column) -> Column:
@@ -82,12 +92,13 @@ def matches(text: Column, kind: str, pattern: str, check) -> Column:
 def features(text: Column, kind: str, span: Column) -> Column:
     """Format and context of one proposed span, all as numbers."""
     own = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+    for pattern, common in COMMON_FORM.get(kind, ()):
+        own = F.regexp_replace(own, pattern, common)
     before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
     after = F.substring(text, span["end"] + 1, F.lit(1))
     count = lambda pattern: F.length(F.regexp_replace(own, pattern, ""))
-    values = (F.lit(KINDS.index(kind)), F.length(own), count("[^0-9]"), count("[A-Za-z0-9]"), own.contains("+"),
-              own.contains("("), before.rlike("[A-Za-z]$"), before.rlike("[0-9][^A-Za-z0-9]?$"),
-              after.rlike("[A-Za-z0-9]"), before.rlike(CUES))
+    values = (F.lit(KINDS.index(kind)), F.length(own), count("[^0-9]"), count("[A-Za-z0-9]"), own.contains("("),
+              before.rlike("[A-Za-z]$"), before.rlike("[0-9][^A-Za-z0-9]?$"), after.rlike("[A-Za-z0-9]"), before.rlike(CUES))
     return F.array(*[v.cast("double") for v in values])
 
 
@@ -102,7 +113,8 @@ def proposals(docs: DataFrame) -> DataFrame:
         matches(text, k, STRICT[k], partial(passes, k)).alias(k) for k in KINDS])
 
     def proposed(kind: str) -> Column:
-        broad = matches(F.col("text"), kind, BROAD[kind], lambda match: F.lit(True))
+        broad = matches(F.col("text"), kind, BROAD[kind], lambda match: passes(
+            kind, F.translate(match, ",:", "..") if kind == "ip" else match))
         return F.transform(broad, lambda s: F.struct(
             F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             features(F.col("text"), kind, s).alias("features"), overlaps(F.col(kind), s).alias("certain")))
@@ -119,6 +131,26 @@ def tree_value(node, values: Column) -> Column:
         tree_value(node.rightChild(), values))
 
 
+def lowest_margin(steps: list[tuple[int, int, float]]) -> float | None:
+    """The lowest margin from which on proposals are almost surely personal data; none if too few are certain.
+
+    ``steps`` hold tenths of the margin, descending, with all and with certain
+    proposals.  Only a part of all personal data is certain.  That part is
+    estimated by the share of certain ones among proposals that look like them,
+    and where their share comes near it, the others are personal data too.
+    """
+    certain = sum(right for _, _, right in steps)
+    part = sum(right * right / n for _, n, right in steps) / certain if certain else 0
+    limit, total, good = None, 0, 0
+    if certain < LEAST_ROWS or part < LEAST_PART:
+        return None
+    for step, n, right in steps:
+        total, good = total + n, good + right
+        if good >= PRECISION * part * total:
+            limit = step / 10
+    return limit
+
+
 def fit_trees(found: DataFrame, sample_rows: int = SAMPLE_ROWS):
     """A function from features to the boosted margin, and the margin each kind must reach.
 
@@ -129,7 +161,8 @@ def fit_trees(found: DataFrame, sample_rows: int = SAMPLE_ROWS):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
-    rows = found.select(F.explode("proposed").alias("p"), F.xxhash64("doc_id", "p.start", "p.kind").alias("draw"))
+    undecided = F.filter("proposed", lambda p: p["certain"] | ~overlaps(F.concat(*KINDS), p))
+    rows = found.select(F.explode(undecided).alias("p"), F.xxhash64("doc_id", "p.start", "p.kind").alias("draw"))
     rows = checkpointed(rows.orderBy("draw", "p").limit(sample_rows).select(
         "draw", "p.kind", "p.features", F.col("p.certain").cast("double").alias("label")).coalesce(1))
     held = F.pmod(F.col("draw"), F.lit(4)) == 0
@@ -141,12 +174,8 @@ def fit_trees(found: DataFrame, sample_rows: int = SAMPLE_ROWS):
     margin = lambda values: sum(tree_value(root, values) * weight for weight, root in roots)
     steps = rows.where(held).groupBy("kind", F.floor(margin(F.col("features")) * 10).alias("step")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).orderBy("kind", F.desc("step")).collect()
-    limits, seen = {}, {}
-    for kind, step, n, right in steps:
-        total, good = seen.get(kind, (0, 0))
-        seen[kind] = total + n, good + right
-        if seen[kind][0] >= LEAST_ROWS and seen[kind][1] >= PRECISION * seen[kind][0]:
-            limits[kind] = step / 10
+    limits = {kind: limit for kind in KINDS
+              if (limit := lowest_margin([(r.step, r.n, r.right) for r in steps if r.kind == kind])) is not None}
     return margin, limits
 
 

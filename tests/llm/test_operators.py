@@ -258,3 +258,17 @@ def test_personal_data_spans(spark, no_docs):
     spans = F.array(F.struct(F.lit("email").alias("kind"), F.lit(2).alias("start"), F.lit(5).alias("end")))
     assert spark.range(1).select(personal_data.redacted(F.lit("é a@b c"), spans)).first()[0] == "é [email] c"
     assert personal_data.personal_data_report(no_docs).count() == 0
+
+
+def test_phone_numbers_without_a_plus_are_added_after_a_cue(spark):
+    # Invented numbers, made up for this test.
+    rng = random.Random(4)
+    local = lambda: f"({rng.randrange(200, 999)}) 010-{rng.randrange(1000, 9999)}"
+    forms = [lambda: f"please call +1 {local()} today", lambda: f"please call {local()} today",
+             lambda: f"item no {rng.randrange(10**11, 10**12)} in stock"]
+    rows = [(i, forms[i % 3]()) for i in range(1500)]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_report(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {got[i] for i in range(0, 1500, 3)} == {"phone:12:29"}
+    assert {got[i] for i in range(1, 1500, 3)} == {"phone:12:26"}
+    assert {got[i] for i in range(2, 1500, 3)} == {""}
