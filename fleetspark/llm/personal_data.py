@@ -154,28 +154,40 @@ def lowest_margin(steps: list[tuple[int, int, float]]) -> float | None:
 def fit_trees(found: DataFrame, sample_rows: int = SAMPLE_ROWS):
     """A function from features to the boosted margin, and the margin each kind must reach.
 
-    Trained on at most ``sample_rows`` proposals, chosen by a hash; a quarter
-    of them is kept to set the thresholds.  Without both certain and other
-    proposals there is nothing to learn, and no kind gets a threshold.
+    Trained on at most ``sample_rows`` proposals, chosen by a hash, but for a
+    quarter of them.  That quarter and all other proposals set the thresholds.
+    A kind with fewer than ``LEAST_ROWS`` certain ones among these takes the
+    threshold of all kinds together.  Without both certain and other proposals
+    there is nothing to learn, and no kind gets a threshold.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
     undecided = F.filter("proposed", lambda p: p["certain"] | ~overlaps(F.concat(*KINDS), p))
     rows = found.select(F.explode(undecided).alias("p"), F.xxhash64("doc_id", "p.start", "p.kind").alias("draw"))
-    rows = checkpointed(rows.orderBy("draw", "p").limit(sample_rows).select(
-        "draw", "p.kind", "p.features", F.col("p.certain").cast("double").alias("label")).coalesce(1))
+    rows = rows.select("draw", "p.kind", "p.features", F.col("p.certain").cast("double").alias("label"))
     held = F.pmod(F.col("draw"), F.lit(4)) == 0
-    train = rows.where(~held).select("label", array_to_vector("features").alias("vector"))
+    sample = checkpointed(rows.orderBy("draw", "kind", "features").limit(sample_rows).coalesce(1))
+    train = sample.where(~held).select("label", array_to_vector("features").alias("vector"))
     if train.select("label").distinct().count() < 2:
         return None, {}
+    unseen = held | (F.col("draw") > sample.agg(F.max("draw")).first()[0])
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=3, seed=0).fit(train)
     roots = [(float(w), t._call_java("rootNode")) for w, t in zip(trees.treeWeights, trees.trees)]
     margin = lambda values: sum(tree_value(root, values) * weight for weight, root in roots)
-    steps = rows.where(held).groupBy("kind", F.floor(margin(F.col("features")) * 10).alias("step")).agg(
+    steps = rows.where(unseen).groupBy("kind", F.floor(margin(F.col("features")) * 10).alias("step")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).orderBy("kind", F.desc("step")).collect()
-    limits = {kind: limit for kind in KINDS
-              if (limit := lowest_margin([(r.step, r.n, r.right) for r in steps if r.kind == kind])) is not None}
+    together = {}
+    for r in steps:
+        n, right = together.get(r.step, (0, 0))
+        together[r.step] = n + r.n, right + r.right
+    together = [(step, *together[step]) for step in sorted(together, reverse=True)]
+    limits = {}
+    for kind in KINDS:
+        own = [(r.step, r.n, r.right) for r in steps if r.kind == kind]
+        limit = lowest_margin(own if sum(right for _, _, right in own) >= LEAST_ROWS else together)
+        if limit is not None:
+            limits[kind] = limit
     return margin, limits
 
 

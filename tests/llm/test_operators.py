@@ -272,3 +272,12 @@ def test_phone_numbers_without_a_plus_are_added_after_a_cue(spark):
     assert {got[i] for i in range(0, 1500, 3)} == {"phone:12:29"}
     assert {got[i] for i in range(1, 1500, 3)} == {"phone:12:26"}
     assert {got[i] for i in range(2, 1500, 3)} == {""}
+
+
+def test_rare_kinds_get_a_threshold_from_all_rows(spark):
+    # Invented addresses and numbers, made up for this test.
+    forms = ["call +1 (555) 010-{} now", "call (555) 010-{} now", "mail a{}@mail.example.org now", "mail a{} (at) mail (dot) example.org now"]
+    rows = [(i, forms[i % 2 + 2 * (i % 20 < 2)].format(1000 + i)) for i in range(2000)]
+    found = personal_data.proposals(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert set(personal_data.fit_trees(found, 400)[1]) == set(personal_data.KINDS)
+    assert set(personal_data.fit_trees(found.where("doc_id < 1000"))[1]) == set(personal_data.KINDS)
