@@ -5,8 +5,10 @@ prefix has the lowest hash, so equal strings choose alike.  Neighbouring
 strings mostly choose the same position and form a run.  As in induced suffix
 sorting, only these sampled positions are sorted first: Spark's external sort
 brings runs of the same prefix together, which settles all runs that are equal
-as a whole and all prefixes that occur once.  What is left, mostly the edges
-of passages, is taken apart into its single strings and sorted once more.
+as a whole and all prefixes that occur once.  Short codes of the bytes on
+either side of the prefix then tell most chance meetings apart.  What is left,
+mostly the edges of passages, is taken apart into its single strings and sorted
+once more.
 """
 
 from __future__ import annotations
@@ -15,21 +17,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.storage import written
 from fleetspark.tables import read_table
 
 LENGTH = 50  # bytes that must repeat
-PREFIX = 16  # bytes that choose a position
+PREFIX = 12  # bytes that choose a position
+SIDE = (LENGTH - PREFIX + 1) // 2  # every string that holds the prefix also holds so many bytes before or after it
 BLOCK = 1 << 20  # bytes of a text that are hashed at once
 CROWD = 256  # different runs with one prefix in a batch of documents, beyond which they skip the first sort
 FACTOR = 0x9E3779B97F4A7C15
 MIXER = np.uint64(0xD6E8FEB86659FD93)
 BYTE_HASHES = np.random.default_rng(42).integers(0, 1 << 64, (2, 256), np.uint64)
 SETTLED, OPEN, LOOSE, TOKEN = range(4)  # covered in the batch; to be sorted; for the second sort; sign of a crowd
-ROWS = "part long, run long, doc_id long, at long, strings int, state int"
+ROWS = "part long, run long, doc_id long, place long"
+#: What ``place`` holds, from the lowest bit: names and numbers of bits.
+FIELDS = {"state": 2, "strings": 6, "vague": 1, "before": 12, "after": 12, "at": 31}
 
 
 def mixed(value: np.ndarray) -> np.ndarray:
@@ -37,30 +42,52 @@ def mixed(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(29))
 
 
-def window_hashes(raw: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of ``PREFIX`` and of ``LENGTH`` bytes, built up from halves."""
+def packed(**fields: np.ndarray) -> np.ndarray:
+    """The named ``FIELDS`` in one number per row; fields that are not given are 0."""
+    shift, total = 0, np.uint64(0)
+    for name, bits in FIELDS.items():
+        if name in fields:
+            total = total + (np.asarray(fields[name]).astype(np.uint64) << np.uint64(shift))
+        shift += bits
+    return total.view(np.int64)
+
+
+def field(name: str) -> Column:
+    """The field ``name`` of the column ``place``."""
+    shift = sum(bits for other, bits in list(FIELDS.items())[:list(FIELDS).index(name)])
+    return F.shiftrightunsigned("place", shift).bitwiseAND(F.lit((1 << FIELDS[name]) - 1))
+
+
+def string_hashes(raw: np.ndarray, table: int, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """For each length, the hashes of all strings of so many bytes, built up from halves."""
     part, size, parts = BYTE_HASHES[table][raw], 1, {}
-    while size <= LENGTH:
+    while size <= max(lengths):
         parts[size] = part
-        if 2 * size <= LENGTH:
+        if 2 * size <= max(lengths):
             part = part[:-size] * np.uint64(pow(FACTOR, size, 1 << 64)) + part[size:]
         size *= 2
-    count, whole, at = len(raw) - LENGTH + 1, np.zeros(len(raw) - LENGTH + 1, np.uint64), 0
-    for size in sorted(parts, reverse=True):
-        if at + size <= LENGTH:
-            whole = whole * np.uint64(pow(FACTOR, size, 1 << 64)) + parts[size][at:at + count]
-            at += size
-    return mixed(parts[PREFIX]), mixed(whole)
+    hashes = []
+    for length in lengths:
+        count, at = len(raw) - length + 1, 0
+        whole = np.zeros(count, np.uint64)
+        for size in sorted(parts, reverse=True):
+            if at + size <= length:
+                whole = whole * np.uint64(pow(FACTOR, size, 1 << 64)) + parts[size][at:at + count]
+                at += size
+        hashes.append(mixed(whole))
+    return hashes
 
 
 def runs_of(raw: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``prefix, run, at, strings``: neighbouring strings that choose the same prefix, at most ``LENGTH`` in a run.
+    """``prefix, run, at, place``: neighbouring strings that choose the same prefix, at most ``LENGTH`` in a run.
 
     ``run`` stands for the bytes from the start of the first string to the end
-    of the last, which these two strings cover.
+    of the last, which these two strings cover.  ``place`` holds the number of
+    strings and codes of the bytes beside the prefix; it is ``vague`` if the
+    prefix occurs more than once in a string.
     """
-    lowest, whole = window_hashes(raw, 0)
-    reach, size = LENGTH - PREFIX + 1, 1
+    prefixes, sides, whole = string_hashes(raw, 0, (PREFIX, PREFIX + SIDE, LENGTH))
+    reach, size, lowest = LENGTH - PREFIX + 1, 1, prefixes
     while size < reach:
         step = min(size, reach - size)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -72,9 +99,14 @@ def runs_of(raw: np.ndarray) -> tuple[np.ndarray, ...]:
         first = np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts = np.repeat(starts, pieces) + (np.arange(len(first)) - first) * LENGTH
         lengths = np.diff(np.append(starts, len(lowest)))
-    ends = starts + lengths - 1
+    ends, prefix = starts + lengths - 1, lowest[starts]
     run = mixed(whole[starts] * np.uint64(3) + whole[ends] + lengths.astype(np.uint64))
-    return lowest[starts], run, starts, lengths
+    chosen = [np.lib.stride_tricks.sliding_window_view(prefixes, reach)[edge] == prefix[:, None] for edge in (starts, ends)]
+    at = starts + chosen[0].argmax(1)
+    vague = (chosen[0].sum(1) > 1) | (chosen[1].sum(1) > 1) | (ends + chosen[1].argmax(1) != at)
+    codes = sides % np.uint64((1 << 12) - 1) + np.uint64(1)  # 0: the text ends before
+    padded = np.concatenate([np.zeros(SIDE, np.uint64), codes, np.zeros(SIDE, np.uint64)])
+    return prefix, run, starts, packed(strings=lengths, vague=vague, before=padded[at], after=padded[at + SIDE])
 
 
 def pieces_of(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
@@ -85,28 +117,29 @@ def pieces_of(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def presorted(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    """Rows for the shuffle from one batch's ``part, run, doc_id, at, strings``.
+    """Rows for the shuffle from one batch's ``part, run, doc_id, place``.
 
     What a smaller ``doc_id`` of the batch covers is settled here, so a passage
     in very many documents is shuffled once per batch and not once per document.
     """
+    names = [name.split()[0] for name in ROWS.split(", ")]
     if not parts:
-        return pd.DataFrame({name.split()[0]: [] for name in ROWS.split(", ")})
-    part, run, doc, at, strings = map(np.concatenate, zip(*parts))
+        return pd.DataFrame({name: [] for name in names})
+    part, run, doc, place = map(np.concatenate, zip(*parts))
     order = np.lexsort((doc, run, part))
-    part, run, doc, at, strings = (x[order] for x in (part, run, doc, at, strings))
+    part, run, doc, place = (x[order] for x in (part, run, doc, place))
     new_run = np.append(True, (part[1:] != part[:-1]) | (run[1:] != run[:-1]))
-    first = doc[new_run][np.cumsum(new_run) - 1]
-    state = np.where(doc > first, SETTLED, OPEN)
+    state = np.where(doc > doc[new_run][np.cumsum(new_run) - 1], SETTLED, OPEN)
     new_part = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
     crowd = np.add.reduceat(new_run.astype(np.int64), new_part) > CROWD
     crowded = np.repeat(crowd, np.diff(np.append(new_part, len(part))))
     state[crowded & (state == OPEN)] = LOOSE
+    spread = np.where(state == OPEN, part, mixed(run + doc.astype(np.uint64)))
     tokens = part[new_part[crowd]]
-    rows = pd.DataFrame({"part": np.where(state == OPEN, part, mixed(run + at.astype(np.uint64))).view(np.int64),
-                         "run": run.view(np.int64), "doc_id": doc, "at": at, "strings": strings, "state": state})
-    signs = pd.DataFrame({"part": tokens.view(np.int64), "run": 0, "doc_id": 0, "at": 0, "strings": 0, "state": TOKEN})
-    return pd.concat([rows, signs]) if len(signs) else rows
+    none = np.zeros(len(tokens), np.int64)
+    columns = ((spread.view(np.int64), tokens.view(np.int64)), (run.view(np.int64), none), (doc, none),
+               (place + packed(state=state), packed(state=none + TOKEN, vague=none + 1)))
+    return pd.DataFrame(dict(zip(names, map(np.concatenate, columns))))
 
 
 def sampled_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,8 +147,8 @@ def sampled_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             for start, raw in pieces_of(text):
-                prefix, run, at, strings = runs_of(raw)
-                parts.append((prefix, run, np.full(len(at), doc_id), at + start, strings))
+                prefix, run, at, place = runs_of(raw)
+                parts.append((prefix, run, np.full(len(at), doc_id), place + packed(at=at + start)))
         yield presorted(parts)
 
 
@@ -128,20 +161,29 @@ def single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for start, raw in pieces_of(text):
                 here = places[(places >= start) & (places < start + BLOCK)]
                 if len(here):
-                    one, two = (window_hashes(raw, table)[1][here - start] for table in (0, 1))
-                    parts.append((one, two, np.full(len(here), doc_id), here, np.ones(len(here), np.int64)))
+                    one, two = (string_hashes(raw, table, (LENGTH,))[0][here - start] for table in (0, 1))
+                    parts.append((one, two, np.full(len(here), doc_id), packed(at=here, strings=np.ones(len(here)))))
         yield presorted(parts)
 
 
 def sorted_out(rows: DataFrame) -> DataFrame:
     """``doc_id, at, strings, covered``: runs that a smaller ``doc_id`` has too, and runs that may share a part."""
-    earlier = F.min("doc_id").over(Window.partitionBy("part", "run")) < F.col("doc_id")
-    low, high = (f("run").over(Window.partitionBy("part")) for f in (F.min, F.max))
-    judged = rows.withColumns({"earlier": earlier}).withColumns({"mixed": low != high})
-    covered = (F.col("state") == SETTLED) | ((F.col("state") == OPEN) & F.col("earlier"))
-    unclear = (F.col("state") == LOOSE) | ((F.col("state") == OPEN) & F.col("mixed"))
-    return judged.where(covered | unclear).select("doc_id", "at", F.col("strings").cast("long").alias("strings"),
-                                                  covered.alias("covered"))
+    def over(*names: str) -> Window:
+        return Window.partitionBy("part", *names)
+
+    def differ(*names: str) -> Column:
+        return F.min("run").over(over(*names)) != F.max("run").over(over(*names))
+
+    rows = rows.withColumn("state", field("state"))
+    rows = rows.withColumn("covered", (F.col("state") == SETTLED) | (
+        (F.col("state") == OPEN) & (F.min("doc_id").over(over("run")) < F.col("doc_id"))))
+    rows = rows.withColumns({"shared": differ(), "any_vague": F.max(field("vague")).over(over()) == 1})
+    rows = rows.where("covered or shared or state = %d" % LOOSE)
+    for side in ("before", "after"):
+        rows = rows.withColumn(side, field(side)).withColumn(f"same_{side}", (F.col(side) > 0) & differ(side))
+    unclear = (F.col("state") == LOOSE) | ((F.col("state") == OPEN) & F.expr("any_vague or same_before or same_after"))
+    return rows.where(F.col("covered") | unclear).select("doc_id", field("at").alias("at"),
+                                                         field("strings").alias("strings"), "covered")
 
 
 def joined_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
