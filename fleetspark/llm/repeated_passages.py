@@ -6,9 +6,9 @@ strings mostly choose the same position and form a run.  As in induced suffix
 sorting, only these sampled positions are sorted first: Spark's external sort
 brings runs of the same prefix together, which settles all runs that are equal
 as a whole and all prefixes that occur once.  Short codes of the bytes on
-either side of the prefix then tell most chance meetings apart.  What is left,
-mostly the edges of passages, is taken apart into its single strings and sorted
-once more.
+either side of the prefix then tell most chance meetings apart.  Of what is
+left, mostly the edges of passages, the text itself is brought together in the
+same way, taken apart into its single strings and sorted once more.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ MIXER = np.uint64(0xD6E8FEB86659FD93)
 BYTE_HASHES = np.random.default_rng(42).integers(0, 1 << 64, (2, 256), np.uint64)
 SETTLED, OPEN, LOOSE, TOKEN = range(4)  # covered in the batch; to be sorted; for the second sort; sign of a crowd
 ROWS = "part long, run long, doc_id long, place long"
+BROADCAST_BELOW = 48 << 20  # bytes of the stored lists of places by document
 #: What ``place`` holds, from the lowest bit: names and numbers of bits.
 FIELDS = {"state": 2, "strings": 6, "vague": 1, "before": 12, "after": 12, "at": 31}
 
@@ -138,7 +139,7 @@ def presorted(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
     tokens = part[new_part[crowd]]
     none = np.zeros(len(tokens), np.int64)
     columns = ((spread.view(np.int64), tokens.view(np.int64)), (run.view(np.int64), none), (doc, none),
-               (place + packed(state=state), packed(state=none + TOKEN, vague=none + 1)))
+               (place + packed(state=state), packed(state=none + TOKEN)))
     return pd.DataFrame(dict(zip(names, map(np.concatenate, columns))))
 
 
@@ -152,47 +153,77 @@ def sampled_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield presorted(parts)
 
 
-def single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The strings of the runs listed in ``at`` and ``strings``, each by two hashes."""
+def unclear_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The text of the runs listed in ``places``, by prefix; runs of a crowd string by string, as two hashes."""
     for batch in batches:
-        parts = []
-        for doc_id, text, ats, counts in zip(batch["doc_id"], batch["text"], batch["at"], batch["strings"]):
-            places = np.repeat(ats, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        singles, runs = [], []
+        for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+            places = np.sort(places)
+            ats, counts, loose = places >> 7, places >> 1 & 63, places & 1 == 1
             for start, raw in pieces_of(text):
-                here = places[(places >= start) & (places < start + BLOCK)]
-                if len(here):
-                    one, two = (string_hashes(raw, table, (LENGTH,))[0][here - start] for table in (0, 1))
-                    parts.append((one, two, np.full(len(here), doc_id), packed(at=here, strings=np.ones(len(here)))))
-        yield presorted(parts)
-
-
-def sorted_out(rows: DataFrame) -> DataFrame:
-    """``doc_id, at, strings, covered``: runs that a smaller ``doc_id`` has too, and runs that may share a part."""
-    def over(*names: str) -> Window:
-        return Window.partitionBy("part", *names)
-
+                here = (ats >= start) & (ats < start + BLOCK)
+                if not here.any():
+                    continue
+                one, whole = string_hashes(raw, 0, (PREFIX, LENGTH))
+                at, count = ats[here & ~loose], counts[here & ~loose]
+                prefix = np.lib.stride_tricks.sliding_window_view(one, LENGTH - PREFIX + 1)[at - start].min(1)
+                pieces = [raw[a:a + n + LENGTH - 1].tobytes() for a, n in zip((at - start).tolist(), count.tolist())]
+                runs.append(pd.DataFrame({"part": prefix.view(np.int64), "run": 0, "doc_id": doc_id, "piece": pieces,
+                                          "place": packed(state=np.full(len(at), OPEN), at=at)}))
+                at, count = ats[here & loose], counts[here & loose]
+                if len(at):
+                    at = np.repeat(at, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    other, = string_hashes(raw, 1, (LENGTH,))
+                    singles.append((whole[at - start], other[at - start], np.full(len(at), doc_id), packed(at=at)))
+        yield pd.concat([presorted(singles).assign(piece=None), *runs])
+
+
+def over(*names: str) -> Window:
+    return Window.partitionBy("part", *names)
+
+
+def place_of(at: Column, strings: Column, loose: Column) -> Column:
+    """A run in one number: where it starts, its strings (6 bits) and whether it belongs to a crowd (1 bit)."""
+    return (at * 128 + strings * 2 + loose.cast("int")).alias("place")
+
+
+def sorted_runs(rows: DataFrame) -> DataFrame:
+    """``doc_id, place, covered``: runs that a smaller ``doc_id`` has too, and runs that may share a part."""
     def differ(*names: str) -> Column:
         return F.min("run").over(over(*names)) != F.max("run").over(over(*names))
 
+    # the widest groups first: one shuffle by ``part`` then serves all
     rows = rows.withColumn("state", field("state"))
+    rows = rows.withColumns({"shared": differ(), "any_vague": F.max(field("vague")).over(over()) == 1,
+                             "loose": F.max(F.col("state")).over(over()) >= LOOSE})
     rows = rows.withColumn("covered", (F.col("state") == SETTLED) | (
         (F.col("state") == OPEN) & (F.min("doc_id").over(over("run")) < F.col("doc_id"))))
-    rows = rows.withColumns({"shared": differ(), "any_vague": F.max(field("vague")).over(over()) == 1})
-    rows = rows.where("covered or shared or state = %d" % LOOSE)
+    rows = rows.where("covered or shared or loose")
     for side in ("before", "after"):
         rows = rows.withColumn(side, field(side)).withColumn(f"same_{side}", (F.col(side) > 0) & differ(side))
-    unclear = (F.col("state") == LOOSE) | ((F.col("state") == OPEN) & F.expr("any_vague or same_before or same_after"))
-    return rows.where(F.col("covered") | unclear).select("doc_id", field("at").alias("at"),
-                                                         field("strings").alias("strings"), "covered")
+    unclear = (F.col("state") != TOKEN) & F.expr("loose or any_vague or same_before or same_after")
+    return rows.where(F.col("covered") | unclear).select(
+        "doc_id", place_of(field("at"), field("strings"), F.col("loose")), "covered")
+
+
+def sorted_strings(rows: DataFrame) -> DataFrame:
+    """``doc_id, place`` of the single strings that a smaller ``doc_id`` has too."""
+    pieces = F.transform(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH), lambda i: F.struct(
+        F.xxhash64(F.substring("piece", i + 1, F.lit(LENGTH))).alias("run"), (field("at") + i).alias("at")))
+    whole = F.array(F.struct("run", field("at").alias("at")))
+    strings = rows.repartition("part").select("part", "doc_id", field("state").alias("state"), F.explode(
+        F.when(F.col("piece").isNull(), whole).otherwise(pieces)).alias("s")).select("*", "s.*")
+    earlier = F.min("doc_id").over(over("run")) < F.col("doc_id")
+    return (strings.withColumn("covered", (F.col("state") == SETTLED) | ((F.col("state") == OPEN) & earlier))
+            .where("covered").select("doc_id", place_of(F.col("at"), F.lit(1), F.lit(0))))
 
 
 def joined_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Merge each document's covered strings into spans of bytes that neither overlap nor touch."""
     for batch in batches:
         spans = []
-        for ats, counts in zip(batch["at"], batch["strings"]):
-            order = np.argsort(ats)
-            starts, ends = ats[order], np.maximum.accumulate((ats + counts + LENGTH - 1)[order])
+        for places in map(np.sort, batch["places"]):
+            starts, ends = places >> 7, np.maximum.accumulate((places >> 7) + (places >> 1 & 63) + LENGTH - 1)
             new = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
             spans.append((starts[new], ends[np.append(new[1:], len(ends)) - 1]))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "starts": [s for s, _ in spans], "ends": [e for _, e in spans]})
@@ -205,15 +236,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     unsure = written(texts.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
                      .where("low != high").select("doc_id"))
     texts = texts.join(unsure, "doc_id", "left_anti")
-    runs = written(sorted_out(texts.mapInPandas(sampled_runs, ROWS)))
+    runs = written(sorted_runs(texts.mapInPandas(sampled_runs, ROWS)))
 
     def by_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("doc_id").agg(F.collect_list(F.struct("at", "strings")).alias("s")).select(
-            "doc_id", "s.at", "s.strings")
+        return rows.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
-    unclear = written(by_document(runs.where("not covered")))
-    strings = sorted_out(texts.join(unclear, "doc_id").mapInPandas(single_strings, ROWS))
-    covered = runs.where("covered").unionByName(strings.where("covered"))
+    unclear = written(by_document(runs.where("not covered")), BROADCAST_BELOW)
+    strings = sorted_strings(texts.join(unclear, "doc_id").mapInPandas(unclear_strings, f"{ROWS}, piece binary"))
+    covered = runs.where("covered").select("doc_id", "place").unionByName(strings)
     return by_document(covered).mapInPandas(joined_spans, "doc_id long, starts array<long>, ends array<long>")
 
 
@@ -241,7 +271,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     differ in their texts, stay as they are and cover nothing; equal rows are
     treated alike.
     """
-    spans = written(repeated_spans(docs))
+    spans = written(repeated_spans(docs), BROADCAST_BELOW)
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInPandas(
         cut, "doc_id long, n_bytes long, n_spans long, kept binary")
 

@@ -21,15 +21,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, broadcast_below: int = 0) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it again.
 
     Unlike a checkpoint, the table has a known size, by which Spark decides
-    whether a later join may broadcast it.
+    whether a later join may broadcast it.  A table of fewer than
+    ``broadcast_below`` bytes is broadcast in any case.
     """
-    path = f"{shared_folder(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    if broadcast_below:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if files.getContentSummary(target).getLength() < broadcast_below:
+            return F.broadcast(table)
+    return table
 
 
 def with_position(df: DataFrame) -> DataFrame:
