@@ -9,6 +9,7 @@ from fleetspark import config
 from fleetspark.functions.numeric import round_even
 from fleetspark.functions.timecols import add_seconds, micros
 from fleetspark.operators.enrich import event_labels
+from fleetspark.operators.risk import CONDITIONS, adjusted_risks, driven_conditions
 from fleetspark.plans.inputs import curation_run
 from fleetspark.session import stored
 from fleetspark.sources.curated import curated_scan, newest_versions, typed
@@ -23,6 +24,13 @@ def operator_shift_scores(spark: SparkSession, folder: str) -> DataFrame:
     return shift_scores(run.curated, run.file_buses, run.shifts)
 
 
+def single_seconds(curated: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
+    """``shift_id`` and ``columns`` of each second of a shift once, from the log file that comes first by name, then path."""
+    return (curated.join(files.select("source_file", "file_name"), "source_file")
+            .groupBy("shift_id", "datetime").agg(
+                F.min_by(F.struct(*columns), F.struct("file_name", "source_file")).alias("row")).select("shift_id", "row.*"))
+
+
 def shift_scores(curated: DataFrame, files: DataFrame, shifts: DataFrame) -> DataFrame:
     """Score every shift that has curated rows.
 
@@ -30,10 +38,7 @@ def shift_scores(curated: DataFrame, files: DataFrame, shifts: DataFrame) -> Dat
     or overlapping logs).  The file that comes first by name, then by path,
     speaks for that second, so sending a log again changes no score.
     """
-    seconds = (curated.join(files.select("source_file", "file_name"), "source_file")
-               .groupBy("shift_id", "datetime").agg(F.min_by(
-                   F.struct("speed", "harsh_acceleration_unique", "harsh_braking_unique"),
-                   F.struct("file_name", "source_file")).alias("row")).select("shift_id", "row.*"))
+    seconds = single_seconds(curated, files, "speed", "harsh_acceleration_unique", "harsh_braking_unique")
     scores = seconds.groupBy("shift_id").agg(
         (F.count_if(F.col("speed") > 0) / HOUR).alias("driven_hours"), (F.sum("speed") / HOUR).alias("miles"),
         F.count_if("harsh_acceleration_unique").alias("harsh_accelerations"),
@@ -111,3 +116,11 @@ def event_evidence(cleaned: DataFrame, records: DataFrame, seconds: int = 10) ->
         "source_file", "shift_id", "onset_ts", "line_no", "event", "operator", "bus_id", F.col("ts").alias("record_ts"),
         "lat", "long", "heading", round_even(F.col("speed") * F.lit(config.FT_PER_S_TO_MPH), 9).alias("speed_mph"),
         F.coalesce("__used", F.lit(False)).alias("used"))
+
+
+def adjusted_operator_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Harsh event rate of each operator, freed of the effects of route, depot and hour of day."""
+    run = curation_run(spark, folder)
+    moving = run.curated.where("speed > 0").withColumn(
+        "event", F.col("harsh_acceleration_unique") | F.col("harsh_braking_unique"))
+    return adjusted_risks(driven_conditions(single_seconds(moving, run.file_buses, "operator", *CONDITIONS, "event")))

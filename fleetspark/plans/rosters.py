@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import enrich, roster
+from fleetspark.operators.bookings import double_bookings
 from fleetspark.plans.curation import TRACE_COLUMNS
 from fleetspark.plans.inputs import curation_run
 from fleetspark.session import fresh_subdir
@@ -93,6 +94,11 @@ def division_flags(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.division_flags(depot_lookup(spark, folder)).select("shift_id", *enrich.DIVISION_COLUMNS)
 
 
+def roster_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Operators rostered on two or more buses at once, and when."""
+    return double_bookings(curation_run(spark, folder).shifts)
+
+
 STORED_SHIFTS = ("source_file string, shift_id bigint, bus_id int, operator string, route string, depot_code string, "
                  "po timestamp_ntz, pi timestamp_ntz, service_date date")
 

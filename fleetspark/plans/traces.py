@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import cleaning, enrich, motion
+from fleetspark.operators import cleaning, drift, enrich, fusion, motion
 from fleetspark.plans.curation import CLEAN_COLUMNS, TRACE_COLUMNS
 from fleetspark.plans.inputs import curation_run
 
@@ -101,3 +101,13 @@ def speed_cap(spark: SparkSession, folder: str) -> DataFrame:
     run = curation_run(spark, folder)
     return motion.speed_cap(motion.kinematics(run.short_zeros_removed, run.rules)).select(
         *KEY, "bus_id", "speed_mph")
+
+
+def fused_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """The best estimate of speed from sensor and GPS, and which of the two is faulty."""
+    return fusion.fused_speed(curation_run(spark, folder).forward)
+
+
+def sensor_change_points(spark: SparkSession, folder: str, penalty: float = 0.001) -> DataFrame:
+    """Days on which a bus's speed sensor began to read differently against GPS."""
+    return drift.change_points(drift.sensor_ratios(curation_run(spark, folder).curated), penalty)
