@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetspark.functions.timecols import seconds_between
-from fleetspark.operators.roster import missed_shifts
+from fleetspark.functions.timecols import micros, seconds_between
+from fleetspark.operators.roster import SHIFT_COLUMNS, missed_shifts
 from fleetspark.plans.curation import CurationRun
 from fleetspark.plans.inputs import curation_run
 from fleetspark.session import fresh_subdir
-from fleetspark.sources.archives import fleet_number
+from fleetspark.sources.archives import archive_catalog, fleet_number
 from fleetspark.sources.sinks import curated_files, run_write
 from fleetspark.tables import read_table
 
@@ -126,3 +126,36 @@ def recover_missed_shifts(spark: SparkSession, folder: str, out: str | None = No
     rows = spark.read.parquet(os.path.join(target, "table"))
     run_write(curated_files(rows, os.path.join(target, "curated")))
     return rows
+
+
+def missing_shift_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rostered shifts of which no landed log shows a single second, with the archives that could fill the hole."""
+    run = curation_run(spark, folder)
+    return shifts_without_logs(run.shifts, run.per_second, run.file_buses, archive_catalog(read_table(spark, folder, "log_archives")))
+
+
+def shifts_without_logs(shifts: DataFrame, per_second: DataFrame, file_buses: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``shifts`` in which no logged second of their bus lies, and ``archives``: paths of that bus on their dates.
+
+    Logged seconds are reduced to the first and last of each bus and minute
+    before they meet the shifts, hour by hour.  As shifts begin and end on whole
+    minutes, these two say whether a minute has a second inside the shift.
+    """
+    def hour(ts):
+        return F.floor(micros(ts) / 3_600_000_000)
+
+    buses = file_buses.where("bus_regex IS NOT NULL").select("source_file", F.col("bus_regex").alias("bus_id"))
+    minutes = (per_second.select("source_file", "ts").join(buses, "source_file")
+               .groupBy("bus_id", hour(F.col("ts")).alias("hour"), F.floor(micros(F.col("ts")) / 60_000_000).alias("minute"))
+               .agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    timed = shifts.where("po IS NOT NULL AND pi IS NOT NULL")
+    hours = timed.where("po <= pi").withColumn("hour", F.explode(F.sequence(hour(F.col("po")), hour(F.col("pi")))))
+    logged = hours.join(minutes, (hours.bus_id == minutes.bus_id) & (hours.hour == minutes.hour)
+                        & (minutes["last"] >= hours.po) & (minutes["first"] <= hours.pi), "left_semi").select("shift_id")
+    missing = timed.join(logged, "shift_id", "left_anti")
+    days = missing.select("shift_id", "bus_id", F.explode(F.array_distinct(F.array(
+        F.to_date("po"), F.to_date("pi")))).alias("log_date"))
+    found = (days.join(catalog.select("bus_id", "log_date", "path"), ["bus_id", "log_date"]).groupBy("shift_id")
+             .agg(F.array_sort(F.collect_list("path")).alias("archives")))
+    return missing.join(found, "shift_id", "left").select(
+        *SHIFT_COLUMNS, F.coalesce("archives", F.array().cast("array<string>")).alias("archives"))
