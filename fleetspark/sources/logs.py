@@ -8,6 +8,8 @@ see it.  Only LF ends a line; a lone CR stays inside the line.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,22 +83,38 @@ def log_lines(files: DataFrame, with_fields: bool = False) -> DataFrame:
         "source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line", *extra)
 
 
+def _folder(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").load(root))
+
+
 def landed_files(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
-    """Read a folder of landed log files as ``(path, file_name, modified_at, content)``.
+    """Read a folder of landed log files as ``(path, file_name, modified_at, content)``; Spark skips empty files.
 
     ``path`` is the file's path relative to ``folder``.
     """
     root = folder.rstrip("/")
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-           .option("recursiveFileLookup", "true").load(root))
-    return binary_to_log_files(raw, root)
+    return binary_to_log_files(_folder(spark, root, glob), root)
+
+
+def landed_paths(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
+    """The ``path`` of every landed file as in :func:`landed_files`, empty ones included.
+
+    The names come from the listing that the Spark driver makes to plan the read.
+    """
+    root = folder.rstrip("/")
+    names = [(unquote(name),) for name in _folder(spark, root, glob).inputFiles()]
+    return spark.createDataFrame(names, "path string").select(_relative(root).alias("path"))
+
+
+def _relative(root: str) -> Column:
+    return F.regexp_replace(F.col("path"), r"^.*?" + _escape_regex(root.split(":", 1)[-1]) + "/", "")
 
 
 def binary_to_log_files(raw: DataFrame, root: str) -> DataFrame:
     """Map ``binaryFile`` rows to the landed-file layout."""
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape_regex(root.split(":", 1)[-1]) + "/", "")
     return raw.select(
-        rel.alias("path"),
+        _relative(root).alias("path"),
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content"),
