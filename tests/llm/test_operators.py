@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from zlib import crc32
 
 import numpy as np
@@ -281,3 +282,15 @@ def test_rare_kinds_get_a_threshold_from_all_rows(spark):
     found = personal_data.proposals(spark.createDataFrame(rows, "doc_id long, text string"))
     assert set(personal_data.fit_trees(found, 400)[1]) == set(personal_data.KINDS)
     assert set(personal_data.fit_trees(found.where("doc_id < 1000"))[1]) == set(personal_data.KINDS)
+
+
+def test_addresses_of_any_length_and_at_any_place(spark):
+    # Invented addresses, made up for this test.
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("ab1.-_@@ %") for _ in range(rng.randrange(60))) for _ in range(3000)]
+    texts += ["x@" + "a." * 20_000 + "b", "y" * 200_000 + "@", "z" * 200_000 + "@a.b"]
+    plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    expected = [[m.span() for m in plain.finditer(text)] for text in texts[:3000]] + [[(0, 40_003)], [], [(0, 200_004)]]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    spans = personal_data.matches(F.col("text"), "email", personal_data.STRICT["email"], lambda match: F.lit(True))
+    assert [[tuple(s) for s in r.spans] for r in df.select("i", spans.alias("spans")).orderBy("i").collect()] == expected
