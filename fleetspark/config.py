@@ -78,6 +78,7 @@ class CurationRules:
     accel_g: float = 0.3
     brake_min_mph: float = 0.0
     brake_g: float = -0.4
+    gps_must_agree: bool = True  # False: the speed sensor alone decides
     # cleaners
     false_zero_jump_deg: float = 0.0002
     short_zero_max_len: int = 2
@@ -85,6 +86,7 @@ class CurationRules:
     spike_span: int = 3
     gps_outlier_factor: float = 1.75
     gps_outlier_delta_mph: float = 20.0
+    gps_outliers_braking_only: bool = False  # True: only jumps of GPS speed at harsh braking count
     vincenty_iterations: int = 200
 
 

@@ -181,21 +181,23 @@ def drop_stale_fixes(trace: DataFrame) -> DataFrame:
 
 
 def drop_gps_outliers(trace: DataFrame, factor: float = CURRENT.gps_outlier_factor,
-                      delta: float = CURRENT.gps_outlier_delta_mph) -> DataFrame:
+                      delta: float = CURRENT.gps_outlier_delta_mph, braking_only: bool = False) -> DataFrame:
     """Remove harsh-flagged rows whose GPS speed is implausible.
 
     At position 1 or later, a flagged row is dropped when speed x ``factor``
     < GPS speed, or when it is not the last row and its GPS speed differs by
     more than ``delta`` from both neighbours.  Neighbours are the input rows;
-    GPS speeds and flags are the ones already on the rows.
+    GPS speeds and flags are the ones already on the rows.  With
+    ``braking_only`` only rows of harsh braking are dropped, and only for such
+    a difference from both neighbours.
     """
     w = trace_window()
     pos = F.row_number().over(w) - 1
     gps = F.col("gps_speed")
     prev_g, next_g = F.lag("gps_speed").over(w), F.lead("gps_speed").over(w)
     nxt_exists = F.lead("ts").over(w).isNotNull()
-    flagged = F.col("harsh_acceleration") | F.col("harsh_braking")
-    implausible = F.col("speed_mph") * factor < gps
+    flagged = F.col("harsh_braking") if braking_only else F.col("harsh_acceleration") | F.col("harsh_braking")
+    implausible = F.lit(False) if braking_only else F.col("speed_mph") * factor < gps
     jumpy = nxt_exists & (F.abs(gps - prev_g) > delta) & (F.abs(gps - next_g) > delta)
     drop = flagged & (pos >= 1) & (F.coalesce(implausible, F.lit(False)) | F.coalesce(jumpy, F.lit(False)))
     return _drop_marked(trace.withColumn("__drop", drop), F.col("__drop"), ["__drop"])

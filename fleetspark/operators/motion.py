@@ -106,20 +106,32 @@ def gps_kinematics(trace: DataFrame, rules: CurationRules = CURRENT) -> DataFram
     return with_g_forces(df, "gps_", rules)
 
 
-def harsh_acceleration(df: DataFrame, rules: CurationRules = CURRENT) -> DataFrame:
-    """Flag rows where speed sensor and GPS both show harsh acceleration."""
+def acceleration_flag(rules: CurationRules) -> Column:
+    """Whether speed and g-force show harsh acceleration, by the speed sensor and, where ``rules`` ask for it, by GPS."""
     m, g = F.lit(rules.accel_min_mph), F.lit(rules.accel_g)
-    flag = ((F.col("speed_mph") > m) & (F.col("gps_speed") > m)
-            & (F.col("g_force_g") > g) & (F.col("gps_g_force_g") > g))
-    return df.withColumn("harsh_acceleration", F.coalesce(flag, F.lit(False)))
+    flag = (F.col("speed_mph") > m) & (F.col("g_force_g") > g)
+    if rules.gps_must_agree:
+        flag = flag & (F.col("gps_speed") > m) & (F.col("gps_g_force_g") > g)
+    return F.coalesce(flag, F.lit(False))
 
 
-def harsh_braking(df: DataFrame, rules: CurationRules = CURRENT) -> DataFrame:
-    """Flag rows where speed sensor and GPS both show harsh braking while still moving."""
+def braking_flag(rules: CurationRules) -> Column:
+    """As :func:`acceleration_flag`, for harsh braking while still moving."""
     m, g = F.lit(rules.brake_min_mph), F.lit(rules.brake_g)
-    flag = ((F.col("speed_mph") > m) & (F.col("gps_speed") > m)
-            & (F.col("g_force_g") < g) & (F.col("gps_g_force_g") < g))
-    return df.withColumn("harsh_braking", F.coalesce(flag, F.lit(False)))
+    flag = (F.col("speed_mph") > m) & (F.col("g_force_g") < g)
+    if rules.gps_must_agree:
+        flag = flag & (F.col("gps_speed") > m) & (F.col("gps_g_force_g") < g)
+    return F.coalesce(flag, F.lit(False))
+
+
+def harsh_acceleration(df: DataFrame, rules: CurationRules = CURRENT) -> DataFrame:
+    """Flag rows of harsh acceleration."""
+    return df.withColumn("harsh_acceleration", acceleration_flag(rules))
+
+
+def harsh_braking(df: DataFrame, rules: CurationRules = CURRENT) -> DataFrame:
+    """Flag rows of harsh braking while still moving."""
+    return df.withColumn("harsh_braking", braking_flag(rules))
 
 
 def onset(flag: str, w: Window) -> Column:
@@ -183,14 +195,9 @@ def measure(trace: DataFrame, rules: CurationRules = CURRENT) -> DataFrame:
     gproduct = F.col("gps_acceleration") * F.lit(config.MPH_TO_M_PER_S)
     df = df.select("*", round_even(gproduct, rules.accel_digits).alias("gps_g_force"),
                    round_even(gproduct / F.lit(config.STANDARD_GRAVITY), rules.accel_digits).alias("gps_g_force_g"))
-    am, ag = F.lit(rules.accel_min_mph), F.lit(rules.accel_g)
-    bm, bg = F.lit(rules.brake_min_mph), F.lit(rules.brake_g)
-    hacc = F.coalesce((F.col("speed_mph") > am) & (F.col("gps_speed") > am) & (F.col("g_force_g") > ag)
-                      & (F.col("gps_g_force_g") > ag), F.lit(False))
-    hbrk = F.coalesce((F.col("speed_mph") > bm) & (F.col("gps_speed") > bm) & (F.col("g_force_g") < bg)
-                      & (F.col("gps_g_force_g") < bg), F.lit(False))
     # 5: flags, then onsets
-    df = df.select("*", hacc.alias("harsh_acceleration"), hbrk.alias("harsh_braking"))
+    df = df.select("*", acceleration_flag(rules).alias("harsh_acceleration"),
+                   braking_flag(rules).alias("harsh_braking"))
     df = df.select(*cols, "acceleration", "g_force", "g_force_g", "haversine", "vincenty", "gps_speed",
                    "gps_acceleration", "gps_g_force", "gps_g_force_g", "harsh_acceleration",
                    onset("harsh_acceleration", w).alias("harsh_acceleration_unique"), "harsh_braking",

@@ -39,7 +39,8 @@ def clean_and_detect(trace: DataFrame, rules: CurationRules = CURRENT) -> DataFr
     for gated in (True, False):
         df = cleaning.drop_speed_spikes(df, gated=gated, delta=rules.spike_delta_mph, span=rules.spike_span)
         df = cleaning.drop_stale_fixes(df)
-        df = cleaning.drop_gps_outliers(df, rules.gps_outlier_factor, rules.gps_outlier_delta_mph)
+        df = cleaning.drop_gps_outliers(df, rules.gps_outlier_factor, rules.gps_outlier_delta_mph,
+                                        rules.gps_outliers_braking_only)
         df = motion.measure(df, rules)
     return df
 
