@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import cleaning, drift, enrich, fusion, motion
+from fleetspark.operators import cleaning, courses, drift, enrich, fusion, motion
 from fleetspark.plans.curation import CLEAN_COLUMNS, TRACE_COLUMNS
 from fleetspark.plans.inputs import curation_run
+from fleetspark.session import stored
 
 KEY = ("source_file", "shift_id", "ts")
 
@@ -111,3 +112,16 @@ def fused_speed(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_change_points(spark: SparkSession, folder: str, penalty: float = 0.001) -> DataFrame:
     """Days on which a bus's speed sensor began to read differently against GPS."""
     return drift.change_points(drift.sensor_ratios(curation_run(spark, folder).curated), penalty)
+
+
+def trip_detours(spark: SparkSession, folder: str, limit_m: float = 300.0) -> DataFrame:
+    """Trips whose course departs from all usual paths of their route."""
+    trips = stored(courses.courses(courses.with_trips(curation_run(spark, folder).short_zeros_removed)))
+    return courses.detours(trips, courses.learned_paths(trips), limit_m)
+
+
+def route_path_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the paths learned for its route a bus followed, second by second."""
+    rows = stored(courses.with_trips(curation_run(spark, folder).short_zeros_removed))
+    trips = stored(courses.courses(rows))
+    return courses.matched_paths(rows, trips, courses.learned_paths(trips))

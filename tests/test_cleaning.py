@@ -119,3 +119,10 @@ def test_gps_outliers(spark):
     assert 1 in run([10, 10, 10], [10, 18, 10])
     assert run([30, 30, 30], [5, 30, 5]) == [1]
     assert run([30, 30, 30], [10, 30, 10]) == []
+
+
+def test_gps_outliers_at_braking_only(spark):
+    extra = {"gps_speed": [5.0, 30.0, 5.0, 30.0, 5.0, 90.0], "harsh_acceleration": [True] * 6,
+             "harsh_braking": [False, False, False, True, False, True]}
+    df = trace(spark, [30] * 6, extra=extra)
+    assert dropped(df, cleaning.drop_gps_outliers(df, braking_only=True)) == [3]

@@ -1,8 +1,10 @@
 """Kinematics, geodesic speeds, harsh flags and onsets."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
+from fleetspark.config import CURRENT
 from fleetspark.functions.geo import vincenty_m_arrays
 from fleetspark.operators import motion
 from helpers import trace
@@ -75,3 +77,10 @@ def test_fused_measure_equals_stepwise(spark):
     assert sorted(cols) == sorted(b.columns)
     assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
     assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
+
+
+def test_rules_for_the_speed_sensor_alone(spark):
+    rules = replace(CURRENT, gps_must_agree=False, accel_g=0.15, brake_g=-0.2, brake_min_mph=CURRENT.accel_min_mph)
+    df = trace(spark, [20, 20, 6], extra={"gps_speed": [0.0] * 3, "g_force_g": [0.2, -0.3, -0.3], "gps_g_force_g": [0.0] * 3})
+    got = motion.harsh_braking(motion.harsh_acceleration(df, rules), rules).orderBy("ts").collect()
+    assert [(r.harsh_acceleration, r.harsh_braking) for r in got] == [(True, False), (False, True), (False, False)]
