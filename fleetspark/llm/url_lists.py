@@ -31,23 +31,25 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``page_id, fetched_at, blocked, categories`` for every row of ``captures(page_id, url, fetched_at, ...)``.
 
     A page is blocked if its host, or a domain above it, was listed at the
-    time of the fetch.  Captures and intervals meet on domain and month, so a
-    domain with a long history is compared month by month, and a very common
-    host is split like any skewed join key.  A capture without a usable URL or
-    time is not blocked.  ``page_id`` must be unique.
+    time of the fetch.  Each fetch is judged by itself, however often a page
+    was fetched; repeated rows stay.  Captures and intervals meet on domain and
+    month, so a domain with a long history is compared month by month, and a
+    very common host is split like any skewed join key.  A capture without a
+    usable URL or time is not blocked.
     """
     month = lambda moment: F.year(moment) * 12 + F.month(moment)
     span = captures.agg(F.min(month("fetched_at")), F.max(month("fetched_at"))).first()
-    keys = captures.select("page_id", "fetched_at", F.explode(domains_of(F.col("url"))).alias("domain"))
-    empty = captures.select("page_id", "fetched_at")
+    fetch = ["url", "fetched_at"]
+    found = captures.select("page_id", *fetch)
+    none = F.array().cast("array<string>")
     if span[0] is None:
-        return empty.withColumns({"blocked": F.lit(False), "categories": F.array().cast("array<string>")})
+        return found.select("page_id", "fetched_at", F.lit(False).alias("blocked"), none.alias("categories"))
+    keys = captures.select(*fetch, F.explode(domains_of(F.col("url"))).alias("domain"))
     first = F.greatest(month("since"), F.lit(span[0]))
     last = F.least(F.coalesce(month("until"), F.lit(span[1])), F.lit(span[1]))
     active = validity(entries).where(first <= last).withColumn("month", F.explode(F.sequence(first, last)))
     hits = (keys.withColumn("month", month("fetched_at")).join(active, ["domain", "month"])
             .where("fetched_at >= since and (until is null or fetched_at < until)")
-            .groupBy("page_id").agg(F.array_sort(F.collect_set("category")).alias("categories")))
-    return empty.join(hits, "page_id", "left").select(
-        "page_id", "fetched_at", F.col("categories").isNotNull().alias("blocked"),
-        F.coalesce("categories", F.array().cast("array<string>")).alias("categories"))
+            .groupBy(*fetch).agg(F.array_sort(F.collect_set("category")).alias("categories")))
+    return found.join(hits, fetch, "left").select(
+        "page_id", "fetched_at", F.col("categories").isNotNull().alias("blocked"), F.coalesce("categories", none).alias("categories"))
