@@ -82,13 +82,13 @@ def edit_links(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     shared = checkpointed(sent.groupBy("key").agg(F.min("x").alias("low"), F.max("x").alias("high"), F.max("own").alias("own"))
                           .where("low != high and own = 1").select("key"))
     likely = checkpointed(sent.join(small_or_shuffled(shared), "key", "left_semi").distinct())
-    counts = F.array(*[F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in COUNTED])
+    counts = {f"n_{c}": F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in COUNTED}
     texts = (lines.withColumn("x", F.xxhash64("line"))
              .join(small_or_shuffled(checkpointed(likely.select("x").distinct())), "x", "left_semi").distinct()
-             .withColumns({"letters": counts, "id": line_id(F.col("line"))}))
+             .withColumns(counts | {"id": line_id(F.col("line"))}))
     met = checkpointed(likely.join(texts, "x"))
     a, b = met.where("own = 1").alias("a"), met.alias("b")
-    apart = F.aggregate(F.zip_with("a.letters", "b.letters", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    apart = sum((F.abs(F.col(f"a.{name}") - F.col(f"b.{name}")) for name in counts), F.lit(0))
     once = (F.col("b.own") == 0) | (F.col("a.id") < F.col("b.id"))
     close = (once & (F.col("a.id") != F.col("b.id")) & (F.abs(F.length("a.line") - F.length("b.line")) <= max_edits)
              & (apart <= 2 * max_edits) & F.levenshtein("a.line", "b.line", max_edits).between(0, max_edits))
