@@ -1,22 +1,20 @@
 """Scoring documents by how well each word follows from the words on both sides of it.
 
-A word is predicted in two steps, both from what stands around it.  A small
-network sees two words before and two after a gap and predicts the class of the
-missing word.  The most frequent words are classes of their own, the others are
-dealt to groups.  Within its group, a word is as likely as it is in the corpus
-as a whole, after such a word as stands before it, and before such a word as
-follows, in equal parts.  The summed log-probabilities are a document's
-pseudo-likelihood: low values mark garbled or foreign text.
-
-Counts and training cover all words of all documents.  Grouped words meet in
-the cluster by word, packed into blocks, so no task holds the vocabulary.  Every
-task trains a copy of the network on its own rows, and the copies are averaged
-by the words they saw.
+Every word has a binary code: short for frequent words, longer for rare ones.
+A one-layer network in numpy sees the words beside a gap and predicts the code
+of the missing word bit by bit, so the chances of all words add up to 1.  The
+summed log-probabilities are a document's pseudo-likelihood: low values mark
+garbled or foreign text.
+
+Codes come from a count of every word of the corpus, and the network is trained
+on all documents.  Every task trains a copy on its own rows; the copies are
+merged weight by weight.  The network has a fixed number of weights, which
+features share by hash, so no task holds the vocabulary and no row depends on
+how often a word occurs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,211 +23,150 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm.words import word_hasher
+from fleetspark.llm.storage import checkpointed
+from fleetspark.llm.words import FACTOR, MIXER, word_hasher
 from fleetspark.tables import read_table
 
-CLASSES = 64
-OWN_CLASS = 48
-GROUPS = CLASSES - OWN_CLASS
-#: Kinds of direct neighbours: the words with a class of their own, 4096 groups of others, and the end of the text.
-NEIGHBOURS = OWN_CLASS + 4096 + 1
-SIDE = 2
-HIDDEN = 32
+#: Words with a code by their own frequency.  The others share a first part and go on with bits of their hash.
+KNOWN = 1 << 15
+#: Binary logarithms of the number of weights for places in the code, and for such places next to a word.
+NODE_BITS, PAIR_BITS = 18, 20
+BLOCK = 1 << 16
 ROUNDS = 2
 BATCH = 4096
-RATE = 0.02
-#: Words that are packed together, and that meet in one block.
-PACKED_WORDS = 1 << 20
-BLOCK_WORDS = 1 << 21
+#: Curvature that every weight starts with, against large first steps.
+START = np.float32(0.05)
 
 
 @dataclass(frozen=True)
-class WordScorer:
-    """The sorted ``frequent`` words, network ``weights``, and for the two sides how often each group has each neighbour."""
+class WordCodes:
+    """Sorted hashes of the known ``words``, with their ``codes`` of ``sizes`` bits.
 
-    frequent: np.ndarray
-    weights: np.ndarray
-    beside: np.ndarray
+    The last code and size belong to all other words, whose code goes on with ``more`` bits of their hash.
+    """
+
+    words: np.ndarray
+    codes: np.ndarray
+    sizes: np.ndarray
+    more: int
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Code and size for each word hash."""
+        at = np.searchsorted(self.words, words)
+        at[np.append(self.words, np.uint64(0))[at] != words] = len(self.words)
+        other, more = at == len(self.words), np.uint64(self.more)
+        longer = (self.codes[-1] << more) | (words >> (np.uint64(64) - more))
+        return np.where(other, longer, self.codes[at]), np.where(other, self.sizes[-1] + self.more, self.sizes[at])
+
+
+def frequency_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shannon's prefix codes: a share p of all words takes the bits of ``-log2(p)``, rounded up."""
+    order = np.argsort(-counts, kind="stable")
+    total, sizes, codes = counts.sum(), np.zeros(len(counts), np.int64), np.zeros(len(counts), np.uint64)
+    sizes[order] = np.ceil(np.log2(total / counts[order]))
+    before = np.cumsum(counts[order]) - counts[order]
+    codes[order] = np.floor(before / total * 2.0 ** sizes[order])
+    return codes, sizes
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """The sorted hashes of the most frequent words, from a count of every word of the corpus."""
+def fit_codes(docs: DataFrame) -> WordCodes:
+    """Count every word of ``docs(text, ...)`` and code it."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = word_hasher()
         for frame in frames:
             found, n = np.unique(np.concatenate([hashes(t) for t in frame["text"]]), return_counts=True)
             yield pd.DataFrame({"word": found.view(np.int64), "n": n})
 
-    counts = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(OWN_CLASS).collect()
-    return np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
+    counted = docs.select("text").mapInPandas(count, "word long, n long")
+    counts = checkpointed(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    different, total = counts.agg(F.count("word"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()
+    words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    order = np.argsort(words)
+    codes, sizes = frequency_codes(np.append(n[order], max(total - n.sum(), 1)))
+    return WordCodes(words[order], codes, sizes, max(different, 1).bit_length())
 
 
-def classes_of(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The class of each word: its place among the frequent ones, or else its group."""
-    groups = OWN_CLASS + (words % np.uint64(GROUPS)).astype(np.int64)
-    if not len(frequent):
-        return groups
-    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[at] == words, at, groups)
-
-
-def grouped_words(frames: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Words that share a class, with the kinds of neighbour before and after and their document's ``key``, many at once."""
+def gaps(texts: pd.Series) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, words, and the words before and after them (0 beyond the ends), about ``BATCH`` words at once."""
     hashes, held, size = word_hasher(), [], 0
-    for frame in frames:
-        for key, text in zip(frame["key"], frame["text"]):
-            words = hashes(text)
-            classes = classes_of(words, frequent)
-            kinds = np.where(classes < OWN_CLASS, classes, OWN_CLASS + (words >> np.uint64(52)).astype(np.int64))
-            kinds = np.concatenate([[NEIGHBOURS - 1], kinds, [NEIGHBOURS - 1]]).astype(np.uint16)
-            at = np.flatnonzero(classes >= OWN_CLASS)
-            held.append((words[at], kinds[at], kinds[at + 2], np.full(len(at), key, np.int64)))
-            size += len(at)
-            if size >= PACKED_WORDS:
+    for row, text in enumerate(texts):
+        words = np.pad(hashes(text), 1)
+        for at in range(1, len(words) - 1, BATCH):
+            end = min(at + BATCH, len(words) - 1)
+            held.append((np.full(end - at, row), words[at:end], words[at - 1:end - 1], words[at + 1:end + 1]))
+            size += end - at
+            if size >= BATCH:
                 yield tuple(map(np.concatenate, zip(*held)))
                 held, size = [], 0
-    if size:
+    if held:
         yield tuple(map(np.concatenate, zip(*held)))
 
 
-def neighbour_counts(keyed: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """``[side, group, neighbour]``: how often words of a group stand beside a kind of neighbour."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(2 * GROUPS * NEIGHBOURS, np.int64)
-        for words, before, after, _ in grouped_words(frames, frequent):
-            cell = (words % np.uint64(GROUPS)).astype(np.int64) * NEIGHBOURS
-            total += np.bincount(np.concatenate([cell + before, cell + after + GROUPS * NEIGHBOURS]), minlength=len(total))
-        yield pd.DataFrame({"cell": np.flatnonzero(total), "n": total[total > 0]})
-
-    beside = np.zeros(2 * GROUPS * NEIGHBOURS)
-    for cell, n in keyed.mapInPandas(count, "cell int, n long").groupBy("cell").sum("n").collect():
-        beside[cell] = n
-    return beside.reshape(2, GROUPS, NEIGHBOURS)
-
-
-def score_in_groups(keyed: DataFrame, scorer: WordScorer) -> DataFrame:
-    """``key, word_part``: the mean log-probability, within their groups, of the grouped words of each text.
-
-    The place that is scored does not count as evidence for its own neighbours.
+def inputs(codes: WordCodes, words: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every bit of every word's code: the word's place, the bit as -1 or 1, and the weights that predict it."""
+    code, size = codes.of(words)
+    word = np.repeat(np.arange(len(words)), size)
+    level = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
+    left, code = (size[word] - level).astype(np.uint64), code[word]
+    node = ((code >> left) | (np.uint64(1) << level.astype(np.uint64))) * np.uint64(FACTOR)
+    pairs = [((node ^ beside[word]) * factor >> np.uint64(64 - PAIR_BITS)) + np.uint64(1 << NODE_BITS)
+             for beside, factor in ((before, MIXER), (after, np.uint64(FACTOR)))]
+    weights = np.stack([node >> np.uint64(64 - NODE_BITS), *pairs]).astype(np.int64)
+    return word, ((code >> (left - np.uint64(1))) & np.uint64(1)).astype(np.float32) * 2 - 1, weights
+
+
+def train_step(weights: np.ndarray, known: np.ndarray, bit: np.ndarray, at: np.ndarray) -> None:
+    """One step of gradient descent, in place.  A weight moves less the more was ``known`` about it (its curvature)."""
+    error = 1 / (1 + np.exp(np.clip(bit * weights[at].sum(0), -30, 30)))
+    curvature, slope = error * (1 - error), bit * error / np.float32(len(at))
+    for places in at:
+        np.add.at(known, places, curvature)
+        np.add.at(weights, places, slope / (known[places] + START))
+
+
+def merged(copies: DataFrame, size: int) -> np.ndarray:
+    """The mean of the copies of each weight, by how much each copy learned about it."""
+    def add(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, block = np.zeros((2, BLOCK)), None
+        for frame in rows:
+            for block, values in zip(frame["block"], frame["values"]):
+                total += np.frombuffer(values, np.float32).reshape(2, BLOCK)
+        mean = total[0] / np.where(total[1] > 0, total[1], 1)
+        yield pd.DataFrame({"block": [block], "values": [mean.astype(np.float32).tobytes()]})
+
+    weights = np.zeros(size, np.float32)
+    for block, values in copies.groupBy("block").applyInPandas(add, copies.schema).collect():
+        weights[block * BLOCK:(block + 1) * BLOCK] = np.frombuffer(values, np.float32)
+    return weights
+
+
+def fit_network(docs: DataFrame, codes: WordCodes) -> np.ndarray:
+    """Train on all texts of ``docs(text, ...)``, each once, in ``ROUNDS`` rounds.
+
+    There are two copies of the network for each core, however many files the texts lie in.
     """
-    shared = keyed.sparkSession.sparkContext.broadcast((scorer.frequent, scorer.beside))
-    blocks = max(1, math.ceil(scorer.beside[0].sum() / BLOCK_WORDS))
-
-    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for columns in grouped_words(frames, shared.value[0]):
-            block = (columns[0] // np.uint64(GROUPS) % np.uint64(blocks)).astype(np.int64)
-            order = np.argsort(block, kind="stable")
-            found, starts = np.unique(block[order], return_index=True)
-            parts = [np.split(c[order], starts[1:]) for c in columns]
-            yield pd.DataFrame({"block": found} | {n: [x.tobytes() for x in p] for n, p in zip(
-                ("words", "before", "after", "keys"), parts)})
-
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        words, before, after, keys = (np.frombuffer(b"".join(rows[n]), kind) for n, kind in (
-            ("words", np.uint64), ("before", np.uint16), ("after", np.uint16), ("keys", np.int64)))
-        beside, group = shared.value[1], (words % np.uint64(GROUPS)).astype(np.int64)
-        _, word, n = np.unique(words, return_inverse=True, return_counts=True)
-        likely = n[word] / beside[0].sum(1)[group]
-        for side, kind in enumerate((before, after)):
-            _, pair, n = np.unique(word * NEIGHBOURS + kind, return_inverse=True, return_counts=True)
-            likely += (n[pair] - 1) / np.maximum(beside[side][group, kind] - 1, 1)
-        keys, row, n = np.unique(keys, return_inverse=True, return_counts=True)
-        return pd.DataFrame({"key": keys, "total": np.bincount(row, np.log(likely / 3)), "n": n})
-
-    sent = keyed.mapInPandas(send, "block long, words binary, before binary, after binary, keys binary")
-    return (sent.groupBy("block").applyInPandas(meet, "key long, total double, n long")
-            .groupBy("key").agg((F.sum("total") / F.sum("n")).alias("word_part")))
-
-
-def layers(weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Views of the flat weights: one table per context place, hidden bias, output matrix, output bias."""
-    tables = 2 * SIDE * (CLASSES + 1) * HIDDEN
-    return (weights[:tables].reshape(2 * SIDE, CLASSES + 1, HIDDEN), weights[tables:tables + HIDDEN],
-            weights[tables + HIDDEN:-CLASSES].reshape(HIDDEN, CLASSES), weights[-CLASSES:])
-
-
-def first_weights() -> np.ndarray:
-    size = 2 * SIDE * (CLASSES + 1) * HIDDEN + HIDDEN + HIDDEN * CLASSES + CLASSES
-    return np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
-
-
-def contexts(classes: np.ndarray) -> np.ndarray:
-    """The classes around each word, by place; beyond the ends stands the class ``CLASSES``."""
-    padded = np.concatenate([np.full(SIDE, CLASSES), classes, np.full(SIDE, CLASSES)])
-    return np.stack([padded[i:i + len(classes)] for i in range(2 * SIDE + 1) if i != SIDE])
-
-
-def predict(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of all classes for each column of ``around``."""
-    tables, bias, out, out_bias = layers(weights)
-    hidden = np.tanh(sum(table[place] for table, place in zip(tables, around)) + bias)
-    raw = hidden @ out + out_bias
-    raw -= raw.max(1, keepdims=True)
-    return hidden, raw - np.log(np.exp(raw).sum(1, keepdims=True))
-
-
-def train_step(weights: np.ndarray, squares: np.ndarray, around: np.ndarray, target: np.ndarray) -> None:
-    """One step of gradient descent with per-weight rates, in place."""
-    hidden, logs = predict(weights, around)
-    error = np.exp(logs)
-    error[np.arange(len(target)), target] -= 1
-    error /= len(target)
-    gradient = np.empty_like(weights)
-    tables, bias, out, out_bias = layers(gradient)
-    out[:], out_bias[:] = hidden.T @ error, error.sum(0)
-    below = (error @ layers(weights)[2].T) * (1 - hidden * hidden)
-    bias[:] = below.sum(0)
-    for table, place in zip(tables, around):
-        cell = (place[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-        table[:] = np.bincount(cell, below.ravel(), table.size).reshape(table.shape)
-    squares += gradient * gradient
-    weights -= RATE * gradient / (np.sqrt(squares) + 1e-8)
-
-
-def batches_of(frames: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Contexts and targets of about ``BATCH`` words each, documents of any length cut or joined."""
-    hashes, held, size = word_hasher(), [], 0
-    for frame in frames:
-        for text in frame["text"]:
-            own = classes_of(hashes(text), frequent)
-            around = contexts(own)
-            for at in range(0, len(own), BATCH):
-                held.append((around[:, at:at + BATCH], own[at:at + BATCH]))
-                size += len(held[-1][1])
-                if size >= BATCH:
-                    yield np.concatenate([h[0] for h in held], 1), np.concatenate([h[1] for h in held])
-                    held, size = [], 0
-    if held:
-        yield np.concatenate([h[0] for h in held], 1), np.concatenate([h[1] for h in held])
-
-
-def with_key(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, key``: equal rows have equal keys."""
-    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-
-
-def fit_scorer(docs: DataFrame) -> WordScorer:
-    """Count and train on all texts of ``docs(doc_id, text, ...)``, each row once, in ``ROUNDS`` rounds."""
-    frequent, weights = frequent_words(docs), first_weights()
+    context = docs.sparkSession.sparkContext
+    weights = np.zeros((1 << NODE_BITS) + (1 << PAIR_BITS), np.float32)
     for number in range(ROUNDS):
-        shared = docs.sparkSession.sparkContext.broadcast((frequent, weights))
+        shared = context.broadcast((codes, weights))
 
         def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            frequent, own = shared.value[0], shared.value[1].copy()
-            seen, squares = 0, np.zeros_like(own)
-            for around, target in batches_of(frames, frequent):
-                train_step(own, squares, around, target)
-                seen += len(target)
-            if seen:
-                yield pd.DataFrame({"place": np.arange(-1, len(own)),
-                                    "value": np.append(1.0, own.astype(np.float64)) * seen})
+            codes, own = shared.value[0], shared.value[1].copy()
+            known = np.zeros_like(own)
+            for frame in frames:
+                for _, *around in gaps(frame["text"]):
+                    train_step(own, known, *inputs(codes, *around)[1:])
+            for block in np.unique(np.flatnonzero(known) // BLOCK):
+                part = slice(block * BLOCK, (block + 1) * BLOCK)
+                values = np.stack([own[part] * known[part], known[part]]).tobytes()
+                yield pd.DataFrame({"block": [block], "values": [values]})
 
         rows = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number).select("text")
-        total = dict(rows.mapInPandas(train, "place int, value double").groupBy("place").sum("value").collect())
-        if total:
-            weights = np.array([total[i] / total[-1] for i in range(len(weights))], np.float32)
-    return WordScorer(frequent, weights, neighbour_counts(with_key(docs).select("key", "text"), frequent))
+        copies = rows.coalesce(2 * context.defaultParallelism).mapInPandas(train, "block int, values binary")
+        learned = merged(copies, len(weights))
+        weights = np.where(learned != 0, learned, weights)
+    return weights
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -237,27 +174,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     A text without words, or a null one, has a likelihood of 0 and no ``per_word`` value.
     """
-    scorer, keyed = fit_scorer(docs), with_key(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((scorer.frequent, scorer.weights))
+    codes = fit_codes(docs)
+    shared = docs.sparkSession.sparkContext.broadcast((codes, fit_network(docs, codes)))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, (frequent, weights) = word_hasher(), shared.value
+        codes, weights = shared.value
         for frame in frames:
-            totals, sizes, grouped = np.zeros(len(frame)), np.zeros(len(frame), np.int64), np.zeros(len(frame), np.int64)
-            for row, text in enumerate(frame["text"]):
-                own = classes_of(hashes(text), frequent)
-                around, sizes[row], grouped[row] = contexts(own), len(own), (own >= OWN_CLASS).sum()
-                for at in range(0, len(own), BATCH):
-                    target = own[at:at + BATCH]
-                    logs = predict(weights, around[:, at:at + BATCH])[1]
-                    totals[row] += logs[np.arange(len(target)), target].sum(dtype=np.float64)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "key": frame["key"], "words": sizes, "grouped": grouped,
-                                "class_part": totals})
-
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, key long, words long, grouped long, class_part double"
-    whole = F.col("class_part") + F.coalesce(F.col("grouped") * F.col("word_part"), F.lit(0.0))
-    return (keyed.mapInPandas(score, schema).join(score_in_groups(keyed.select("key", "text"), scorer), "key", "left")
-            .select("doc_id", "words", whole.alias("log_likelihood"))
+            sizes, totals = np.zeros(len(frame), np.int64), np.zeros(len(frame))
+            for row, *around in gaps(frame["text"]):
+                word, bit, at = inputs(codes, *around)
+                sizes += np.bincount(row, minlength=len(frame))
+                totals -= np.bincount(row[word], np.log1p(np.exp(-bit * weights[at].sum(0))), len(frame))
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "words": sizes, "log_likelihood": totals})
+
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, words long, log_likelihood double"
+    return (docs.select("doc_id", "text").mapInPandas(score, schema)
             .withColumn("per_word", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words"))))
 
 
