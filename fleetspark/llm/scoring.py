@@ -152,8 +152,10 @@ def fit_network(docs: DataFrame, codes: WordCodes) -> np.ndarray:
         shared = context.broadcast((codes, weights))
 
         def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            codes, own = shared.value[0], shared.value[1].copy()
-            known = np.zeros_like(own)
+            codes, last = shared.value
+            # Arrays that arrive pickled carry a type object of their own, with which ``np.add.at`` is ten times slower.
+            own, known = np.zeros((2, len(last)), np.float32)
+            own[:] = last
             for frame in frames:
                 for _, *around in gaps(frame["text"]):
                     train_step(own, known, *inputs(codes, *around)[1:])
