@@ -120,7 +120,7 @@ def recover_missed_shifts(spark: SparkSession, folder: str, out: str | None = No
     """
     run = curation_run(spark, folder)
     missed = CurationRun(run.files, run.rosters, run.depots, run.rules)
-    missed.file_shifts = missed_shifts(run.file_buses, run.dates, run.shifts, lookback_days)
+    missed.pairs = missed_shifts(run.file_buses, run.dates, run.shifts, lookback_days)
     target = fresh_subdir(spark, "recovered", out)
     missed.curated.write.parquet(os.path.join(target, "table"))
     rows = spark.read.parquet(os.path.join(target, "table"))

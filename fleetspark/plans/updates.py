@@ -82,7 +82,7 @@ def update_curated_table(files: DataFrame, rosters: DataFrame, depots: DataFrame
 
     load = uuid.uuid4().hex
     run = CurationRun(files.join(changed, F.col("path") == F.col("source_file"), "left_semi"), rosters, depots, rules)
-    run.file_shifts = changed.select("source_file", *SHIFT_COLUMNS)
+    run.pairs = changed.select("source_file", *SHIFT_COLUMNS)
     run.curated.write.parquet(f"{table}/rows/load={load}")
     logs.write.parquet(f"{table}/files/run={last + 1}")
     (kept.unionByName(changed.select(*PAIR, "digest", F.lit(load).alias("load"), F.lit(last + 1).alias("written_in")))

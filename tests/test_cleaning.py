@@ -126,3 +126,9 @@ def test_gps_outliers_at_braking_only(spark):
              "harsh_braking": [False, False, False, True, False, True]}
     df = trace(spark, [30] * 6, extra=extra)
     assert dropped(df, cleaning.drop_gps_outliers(df, braking_only=True)) == [3]
+
+
+def test_cleaners_sort_a_trace_once(spark, capsys):
+    for cleaner in (cleaning.drop_false_zeros, cleaning.drop_speed_spikes):
+        cleaner(trace(spark, [5.0] * 4)).explain()
+        assert capsys.readouterr().out.count("Sort [") == 1

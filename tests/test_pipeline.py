@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.plans import curated, reports
 from fleetspark.plans.inputs import curation_run
+from fleetspark.sources import logs
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -64,3 +65,14 @@ def test_onsets_are_curated_onset_rows(spark, folder):
     both = onsets.join(cur.where("harsh_acceleration_unique").select(
         "source_file", "shift_id", F.col("datetime").alias("ts")), ["source_file", "shift_id", "ts"])
     assert both.where(F.col("event") != "Harsh Acceleration").count() == 0
+
+
+def test_traces_parse_the_logs_once(spark, folder, capsys):
+    curation_run(spark, folder).traces.explain()
+    assert capsys.readouterr().out.count("Generate posexplode") == 1
+
+
+def test_more_logs_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(logs, "PARTITION_BYTES", 10)
+    files = spark.createDataFrame([("a", bytearray(300)), ("b", bytearray(500))], "path string, content binary")
+    assert logs.cluster_by_file(files).rdd.getNumPartitions() == 80
