@@ -1,13 +1,15 @@
 """Jobs that write files and tables."""
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.plans import curated, datasets
 from fleetspark.plans.inputs import curation_run
-from fleetspark.sources.sinks import curated_write
+from fleetspark.sources.sinks import _writer, curated_write
 
 
 def test_curation_refuses_an_existing_output_folder(spark, data_dir, scratch):
@@ -36,3 +38,13 @@ def test_loading_twice_appends_twice(spark, data_dir, caplog):
     n = rows.count()
     assert n > 0 and spark.table("loaded_twice").count() == 2 * n
     assert caplog.messages.count(f"appended {n} rows to loaded_twice") == 2
+
+
+def test_files_are_written_from_the_batch_itself(scratch):
+    batch = pa.RecordBatch.from_pydict({"path": [f"{n}.csv" for n in range(20)], "__data": ["é" * 500_000] * 20})
+    assert list(_writer(scratch)([])) == []  # loads what the writer imports
+    tracemalloc.start()
+    assert [out.column("bytes").to_pylist() for out in _writer(scratch)([batch])] == [[1_000_000] * 20]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500_000 and os.path.getsize(os.path.join(scratch, "19.csv")) == 1_000_000
