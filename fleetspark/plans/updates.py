@@ -47,6 +47,15 @@ def _state(spark: SparkSession, table: str, name: str, schema: str, run: int) ->
     return spark.read.schema(schema).parquet(f"{table}/{name}/run={run}") if run else spark.createDataFrame([], schema)
 
 
+def logs_named_in(files: DataFrame, named: DataFrame) -> DataFrame:
+    """The log files whose path is a ``source_file`` of ``named``.
+
+    The names go to the logs: whole files are neither moved nor sorted for it.
+    """
+    names = F.broadcast(named.select("source_file").distinct())
+    return files.join(names, F.col("path") == F.col("source_file"), "left_semi")
+
+
 def update_curated_table(files: DataFrame, rosters: DataFrame, depots: DataFrame, table: str,
                          rules: CurationRules = CURRENT) -> Update:
     """Bring ``table`` (a folder, made if absent) up to the present logs, rosters and depots.
@@ -61,7 +70,7 @@ def update_curated_table(files: DataFrame, rosters: DataFrame, depots: DataFrame
         F.concat(F.encode("file_name", "utf-8"), F.encode(F.lit("\n"), "utf-8"), "content"), 256).alias("file_digest")))
     same_log = known.join(digests, ["source_file", "file_digest"], "left_semi")
     new_log = digests.join(same_log, "source_file", "left_anti")
-    dates = CurationRun(files.join(new_log, F.col("path") == F.col("source_file"), "left_semi"), rosters, depots, rules).dates
+    dates = CurationRun(logs_named_in(files, new_log), rosters, depots, rules).dates
     dates = dates.groupBy("source_file").agg(F.array_sort(F.collect_list("log_date")).alias("dates"))
     logs = stored(same_log.select("source_file", "file_digest", "dates").unionByName(
         new_log.join(dates, "source_file", "left").select("source_file", "file_digest", "dates")))
@@ -81,7 +90,7 @@ def update_curated_table(files: DataFrame, rosters: DataFrame, depots: DataFrame
         return counts
 
     load = uuid.uuid4().hex
-    run = CurationRun(files.join(changed, F.col("path") == F.col("source_file"), "left_semi"), rosters, depots, rules)
+    run = CurationRun(logs_named_in(files, changed), rosters, depots, rules)
     run.pairs = changed.select("source_file", *SHIFT_COLUMNS)
     run.curated.write.parquet(f"{table}/rows/load={load}")
     logs.write.parquet(f"{table}/files/run={last + 1}")

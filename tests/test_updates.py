@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.plans.curation import CurationRun
 from fleetspark.plans.log_folders import curate_log_folder
-from fleetspark.plans.updates import curated_table, update_curated_table
+from fleetspark.plans.updates import curated_table, logs_named_in, update_curated_table
 from fleetspark.tables import read_table
 
 COLUMNS = ["source_file", "shift_id", "datetime", "operator", "depot", "speed", "gps_speed", "harsh_braking_unique"]
@@ -57,3 +57,11 @@ def test_folder_of_files(spark, data_dir, scratch):
     assert len(got) == len(landed) + 2 and got["landing/empty.txt"] == (0, 0, 0) and got["noise"] == (0, 0, 2)
     with pytest.raises(FileExistsError):
         curate_log_folder(spark, logs, rosters, depots, out)
+
+
+def test_logs_are_not_moved_to_be_chosen(spark):
+    files = spark.createDataFrame([("a", b"1"), ("b", b"2"), ("c", b"3")], "path string, content binary")
+    named = spark.createDataFrame([("a",), ("c",), ("c",)], "source_file string").localCheckpoint()
+    chosen = logs_named_in(files, named)
+    assert sorted(r.path for r in chosen.collect()) == ["a", "c"]
+    assert "SortMergeJoin" not in chosen._jdf.queryExecution().executedPlan().toString()
