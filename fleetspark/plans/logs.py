@@ -66,7 +66,7 @@ def snap_seconds_nearest(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_lowest_speed(spark: SparkSession, folder: str) -> DataFrame:
     """One record per file and second, preferring the lowest non-zero speed."""
-    return curation_run(spark, folder).per_second
+    return curation_run(spark, folder).per_second.drop(config.WHOLE)
 
 
 def log_dates(spark: SparkSession, folder: str) -> DataFrame:

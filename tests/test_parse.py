@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fleetspark.functions.numeric import parse_decimal
 from fleetspark.operators import parse
 from fleetspark.sources.logs import LOG_FILE_SCHEMA, log_lines
 
@@ -58,3 +59,20 @@ def test_bus_rules(spark):
     got = [(r.s, r.r) for r in df.select(parse.bus_slice(F.col("file_name")).alias("s"),
                                          parse.bus_regex(F.col("file_name")).alias("r")).collect()]
     assert got == [(9742, 9742), (8092, 888092), (2006, 882006), (None, None)]
+
+
+def test_lines_with_fields_give_the_same_records(spark):
+    # made-up line ends for the test: CR before LF once and twice, blank lines, and a last line that ends in CR only
+    content = b"\r\n".join([REC, b"", REC + b"\r", b">x", b"\r"]) + b"\n\n" + REC + b"\n" + REC + b"\r"
+    raw = files(spark, content, b"", b"\r", b"\xff\xfe" + (REC + b"\r\n").decode().encode("utf-16-le"))
+    plain, split = (parse.log_parse(parse.drop_prompt_lines(log_lines(raw, fields))).orderBy("source_file", "line_no").collect()
+                    for fields in (False, True))
+    assert plain == split and len(plain) >= 6
+
+
+def test_decimal_numbers(spark):
+    texts = ["1", "-1.5", "+.5e3", "2.", "1e-2", ".", "", "e5", "1e", "1.2.3", "--1", "1d", "1f", " 1", "0x1p3", "NaN", "Infinity",
+             "1e999", "1\n", "\u0661", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.n for r in df.select(parse_decimal(F.col("t")).alias("n")).collect()]
+    assert got == [1.0, -1.5, 500.0, 2.0, 0.01] + [None] * 16
