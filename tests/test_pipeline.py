@@ -76,3 +76,8 @@ def test_more_logs_make_more_tasks_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(logs, "PARTITION_BYTES", 10)
     files = spark.createDataFrame([("a", bytearray(300)), ("b", bytearray(500))], "path string, content binary")
     assert logs.cluster_by_file(files).rdd.getNumPartitions() == 80
+
+
+def test_cleaned_traces_stay_in_as_many_partitions_as_the_logs(spark, data_dir):
+    run = curation_run(spark, os.path.join(data_dir, "sf0.001"))
+    assert run.cleaned.rdd.getNumPartitions() == run.partitions > 1
