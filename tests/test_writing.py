@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetspark.operators.enrich import CURATED_COLUMNS
 from fleetspark.plans import curated, datasets
 from fleetspark.plans.inputs import curation_run
-from fleetspark.sources.sinks import _writer, curated_write
+from fleetspark.sources.sinks import _writer, curated_csv_line, curated_write
 
 
 def test_curation_refuses_an_existing_output_folder(spark, data_dir, scratch):
@@ -48,3 +49,18 @@ def test_files_are_written_from_the_batch_itself(scratch):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 500_000 and os.path.getsize(os.path.join(scratch, "19.csv")) == 1_000_000
+
+
+def test_only_texts_of_a_csv_line_are_searched_for_quotes(spark):
+    texts = ("operator", "route", "depot", "division", "utsdepot", "map_grouping", "map_grouping_unique")
+    kinds = {"datetime": "timestamp_ntz", "datetime_hour": "timestamp_ntz", "bus_id": "int", "hour_of_the_day": "int"}
+
+    def kind(name):
+        return "string" if name in texts else "boolean" if name.startswith(("harsh", "division_")) else kinds.get(name, "double")
+
+    row = spark.range(1).select(*[F.lit(None).cast(kind(name)).alias(name) for name in CURATED_COLUMNS]).withColumns(
+        {"depot": F.lit('DOCK, "A"'), "lat": F.lit(41.5), "harsh_braking": F.lit(False),
+         "datetime": F.lit("2024-04-24 05:00:01").cast("timestamp_ntz")})
+    line = row.select(curated_csv_line(row))
+    assert line.first()[0] == '41.5,,,2024-04-24 05:00:01,,,"DOCK, ""A""",' + "," * 15 + "False" + "," * 11
+    assert line._jdf.queryExecution().analyzed().toString().count("RLIKE") == len(texts)
