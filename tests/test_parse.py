@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.numeric import parse_decimal
 from fleetspark.operators import parse
+from fleetspark.plans.curation import CurationRun
 from fleetspark.sources.logs import LOG_FILE_SCHEMA, log_lines
 
 
@@ -76,3 +77,14 @@ def test_decimal_numbers(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.n for r in df.select(parse_decimal(F.col("t")).alias("n")).collect()]
     assert got == [1.0, -1.5, 500.0, 2.0, 0.01] + [None] * 16
+
+
+def test_the_ledger_splits_each_line_once(spark):
+    # made-up records for the test: one fused line, a date that does not exist, and a line without a time
+    content = b"\n".join([REC, REC + b"|" + REC, REC.replace(b"04-24", b"13-24"), b"2024-04-24", b">2024", b""])
+    ledger = CurationRun(files(spark, content), None, cluster=False).rejects
+    assert [tuple(r) for r in ledger.select("line_no", "stage", "reason").orderBy("line_no").collect()] == [
+        (2, "parse", "expected 16 fields, saw 32"),
+        (3, "time", "no valid timestamp in date '2024-13-24' and time '14:12:02.966'"),
+        (4, "time", "no valid timestamp in date '2024-04-24' and time ''")]
+    assert ledger._jdf.queryExecution().optimizedPlan().toString().count("posexplode") == 1
