@@ -13,8 +13,7 @@ from fleetspark.operators.ranking import ordered_position
 from fleetspark.operators.roster import bus_number
 from fleetspark.plans.curated import harsh_onsets
 from fleetspark.plans.inputs import curation_run
-from fleetspark.sources.logs import log_lines
-from fleetspark.tables import read_table
+from fleetspark.sources.logs import line_count
 
 
 def operator_harsh_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +99,7 @@ def fleet_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per bus and day: landed files and lines, roster presence and curated rows."""
     run = curation_run(spark, folder)
     files = run.dates.join(run.file_buses.select("source_file", F.col("bus_slice").alias("bus_id")), "source_file")
-    lines = log_lines(read_table(spark, folder, "log_files")).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("__lines"))
+    lines = run.files.groupBy(F.col("path").alias("source_file")).agg(F.sum(line_count(F.col("content"))).alias("__lines"))
     curated = run.curated.groupBy("source_file", F.to_date("datetime").alias("log_date")).agg(
         F.count(F.lit(1)).alias("__cur"))
     per_file = (files.join(lines, "source_file", "left").join(curated, ["source_file", "log_date"], "left"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.numeric import parse_decimal
 from fleetspark.operators import parse
 from fleetspark.plans.curation import CurationRun
-from fleetspark.sources.logs import LOG_FILE_SCHEMA, log_lines
+from fleetspark.sources.logs import LOG_FILE_SCHEMA, line_count, log_lines
 
 
 def files(spark, *contents):
@@ -79,6 +79,13 @@ def test_decimal_numbers(spark):
     assert got == [1.0, -1.5, 500.0, 2.0, 0.01] + [None] * 16
 
 
+def test_lines_are_counted_as_they_are_split(spark):
+    raw = files(spark, b"a\r\nb\rc\n\xffz", b"", b"\n\n", b"x", b"\xff\xfe" + "x\ny\n".encode("utf-16-le"))
+    counted = raw.select(F.col("path").alias("source_file"), line_count(F.col("content")).alias("n")).where("n > 0").collect()
+    assert {r.source_file: r.n for r in counted} == {
+        r.source_file: r["count"] for r in log_lines(raw).groupBy("source_file").count().collect()}
+
+
 def test_the_ledger_splits_each_line_once(spark):
     # made-up records for the test: one fused line, a date that does not exist, and a line without a time
     content = b"\n".join([REC, REC + b"|" + REC, REC.replace(b"04-24", b"13-24"), b"2024-04-24", b">2024", b""])
