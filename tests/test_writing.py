@@ -61,6 +61,6 @@ def test_only_texts_of_a_csv_line_are_searched_for_quotes(spark):
     row = spark.range(1).select(*[F.lit(None).cast(kind(name)).alias(name) for name in CURATED_COLUMNS]).withColumns(
         {"depot": F.lit('DOCK, "A"'), "lat": F.lit(41.5), "harsh_braking": F.lit(False),
          "datetime": F.lit("2024-04-24 05:00:01").cast("timestamp_ntz")})
-    line = row.select(curated_csv_line(row))
+    line = row.select(curated_csv_line(row).alias("line"))
     assert line.first()[0] == '41.5,,,2024-04-24 05:00:01,,,"DOCK, ""A""",' + "," * 15 + "False" + "," * 11
     assert line._jdf.queryExecution().analyzed().toString().count("RLIKE") == len(texts)
