@@ -94,7 +94,7 @@ def dedup_first(spark: SparkSession, folder: str, negate: bool = False) -> DataF
 def module_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Framework records per second with gaps filled from the other modules (older rule)."""
     return timeline.module_merge(framework_per_second(spark, folder, False),
-                                 framework_per_second(spark, folder, True))
+                                 framework_per_second(spark, folder, True)).drop("line_no")
 
 
 def reject_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,11 @@ def test_traces_parse_the_logs_once(spark, folder, capsys):
     assert capsys.readouterr().out.count("Generate posexplode") == 1
 
 
+def test_second_rules_parse_the_logs_once_for_each_side(spark, folder, capsys):
+    curated.curate_logs_v2(spark, folder).explain()
+    assert capsys.readouterr().out.count("Generate posexplode") == 2
+
+
 def test_more_logs_make_more_tasks_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(logs, "PARTITION_BYTES", 10)
     files = spark.createDataFrame([("a", bytearray(300)), ("b", bytearray(500))], "path string, content binary")
